@@ -21,14 +21,25 @@ ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+def date_from_text(text: Column) -> Column:
+    """Parse already normalised text as a yyyy-M-d date naming a real calendar day, else NULL.
+
+    The year 0000 does not exist in the Gregorian calendar and is rejected.
+    """
+    valid = text.rlike(ISO_DATE_PATTERN) & ~text.startswith("0000")
+    return F.when(valid, F.try_to_date(text, "yyyy-M-d"))
+
+
+def double_from_text(text: Column) -> Column:
+    """Parse already normalised text in plain decimal notation as a double, else NULL."""
+    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+
+
 def lenient_date(col: Column | str) -> Column:
-    """Parse normalised text as a yyyy-M-d date naming a real calendar day, else NULL."""
-    text = normalize_text(col)
-    parsed = F.try_to_date(text, "yyyy-M-d")
-    return F.when(text.rlike(ISO_DATE_PATTERN) & (F.year(parsed) >= 1), parsed)
+    """Parse raw text as a yyyy-M-d date naming a real calendar day, else NULL."""
+    return date_from_text(normalize_text(col))
 
 
 def lenient_double(col: Column | str) -> Column:
-    """Parse normalised text in plain decimal notation as a double, else NULL."""
-    text = normalize_text(col)
-    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    """Parse raw text in plain decimal notation as a double, else NULL."""
+    return double_from_text(normalize_text(col))

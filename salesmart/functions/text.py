@@ -49,8 +49,21 @@ NULL_TOKENS = (
 
 
 def strip_text(col: Column | str) -> Column:
-    """Remove leading and trailing white space, keeping case and inner text."""
-    return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(STRIP_CHARACTERS))
+    """Remove leading and trailing white space, keeping case and inner text.
+
+    Most values carry no padding, so the trim only runs when the first or
+    last character is one of the white-space characters.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    chars = list(STRIP_CHARACTERS)
+    padded = F.substring(c, 1, 1).isin(*chars) | F.substring(c, -1, 1).isin(*chars)
+    return F.when(padded, F.btrim(c, F.lit(STRIP_CHARACTERS))).otherwise(c)
+
+
+def null_tokens_to_null(col: Column | str) -> Column:
+    """Turn placeholder words of an already stripped value into NULL."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(~c.isin(*NULL_TOKENS), c)
 
 
 def normalize_text(col: Column | str) -> Column:
@@ -59,8 +72,7 @@ def normalize_text(col: Column | str) -> Column:
     Case and Unicode form are kept: ``Mid Market`` and ``mid market`` stay
     different values, as they are in the source system.
     """
-    stripped = strip_text(col)
-    return F.when(~stripped.isin(*NULL_TOKENS), stripped)
+    return null_tokens_to_null(strip_text(col))
 
 
 def fold_code(col: Column | str) -> Column:

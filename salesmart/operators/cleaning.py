@@ -40,7 +40,7 @@ def require_columns(df: DataFrame, required: list[str]) -> None:
         raise MissingColumnsError(f"Missing required columns: {missing}")
 
 
-def staged_lines(extracts: Extracts, policy: JoinPolicy = DEFAULT_POLICY) -> DataFrame:
+def staged_lines(extracts: Extracts, policy: JoinPolicy = DEFAULT_POLICY, lines: DataFrame | None = None) -> DataFrame:
     """Current order lines left-joined with masters and fulfillment (29 columns).
 
     A line with k matching rows on a side yields k rows; with none, one row
@@ -49,9 +49,11 @@ def staged_lines(extracts: Extracts, policy: JoinPolicy = DEFAULT_POLICY) -> Dat
     The fulfillment join comes first: both sides are already hash-partitioned
     on the line key by their latest-version step, so it needs no new shuffle.
     The masters are broadcast when their size is proven small, otherwise
-    joined with the frequent customer or material salted.
+    joined with the frequent customer or material salted.  ``lines`` may hold
+    the current order lines already computed (and stored) by the caller.
     """
-    lines = latest_order_lines(type_orders(extracts.orders))
+    if lines is None:
+        lines = latest_order_lines(type_orders(extracts.orders))
     fulfillment = latest_fulfillment(extracts.fulfillment)
     staged = lines.join(fulfillment, LINE_KEY, "left")
     staged = sized_join(
@@ -154,12 +156,17 @@ def with_measures(lines: DataFrame, cost_ratio: float = COST_RATIO) -> DataFrame
     )
 
 
-def clean_order_lines(extracts: Extracts, keep_missing_keys: bool = False, policy: JoinPolicy = DEFAULT_POLICY) -> DataFrame:
+def clean_order_lines(
+    extracts: Extracts,
+    keep_missing_keys: bool = False,
+    policy: JoinPolicy = DEFAULT_POLICY,
+    lines: DataFrame | None = None,
+) -> DataFrame:
     """Clean, measured order lines of an export snapshot."""
-    return with_measures(clean_lines(staged_lines(extracts, policy), keep_missing_keys))
+    return with_measures(clean_lines(staged_lines(extracts, policy, lines), keep_missing_keys))
 
 
-def rejected_lines(extracts: Extracts) -> DataFrame:
+def rejected_lines(extracts: Extracts, lines: DataFrame | None = None) -> DataFrame:
     """Order rows the cleaning rules reject, each with the first rule it fails.
 
     Candidates are typed rows without an item number and the current versions
@@ -168,7 +175,7 @@ def rejected_lines(extracts: Extracts) -> DataFrame:
     """
     typed = type_orders(extracts.orders)
     no_item = typed.where(F.col("sales_document_item").isNull())
-    current = latest_order_lines(typed)
+    current = latest_order_lines(typed) if lines is None else lines
     candidates = no_item.unionByName(current)
     reason = first_failed_rule(keep_missing_keys=False)
     return (

@@ -78,6 +78,7 @@ def sized_join(
     size_probe: DataFrame | None = None,
     skew_probe: DataFrame | None = None,
     spread_by: list[str] | None = None,
+    small_bytes: int | None = None,
     policy: JoinPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Join ``large`` with ``small`` on equal ``keys`` (the key columns appear once).
@@ -86,11 +87,13 @@ def sized_join(
     raw table it was cleaned from, say) used for the size check;
     ``skew_probe`` a cheap DataFrame holding ``skew_column`` with the large
     side's distribution.  ``spread_by`` names the large-side columns hashed to
-    spread a hot value over buckets.
+    spread a hot value over buckets.  ``small_bytes``, when known (stored with
+    a table, say), replaces the size check.
     """
     prefix = "_r_"
     renamed = small.select(*[F.col(c).alias(f"{prefix}{c}") if c in keys else F.col(c) for c in small.columns])
-    small_bytes = estimated_bytes(size_probe if size_probe is not None else small)
+    if small_bytes is None:
+        small_bytes = estimated_bytes(size_probe if size_probe is not None else small)
     if small_bytes <= policy.broadcast_max_bytes:
         joined = large.join(F.broadcast(renamed), _condition(large, renamed, keys, null_safe, prefix), how)
         return joined.drop(*[f"{prefix}{k}" for k in keys])

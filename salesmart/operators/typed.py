@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.parse import lenient_date, lenient_double
-from salesmart.functions.text import normalize_text
+from salesmart.functions.parse import date_from_text, double_from_text
+from salesmart.functions.text import null_tokens_to_null, strip_text
 from salesmart.schemas import CUSTOMERS, FULFILLMENT, LINE_KEY, MATERIALS, ORDERS
 
 ORDER_DATE_COLUMNS = ["order_date"]
@@ -30,24 +30,35 @@ def type_orders(orders: DataFrame) -> DataFrame:
     date only when it reads yyyy-M-d and names a real day; quantity, price and
     discount are doubles only in plain decimal notation; a missing discount is 0.
     """
+    normalised = _normalised(orders, ORDER_PASSTHROUGH)
     cols = []
-    for field in ORDERS.fields:
-        name = field.name
-        if name in ORDER_PASSTHROUGH:
-            cols.append(F.col(name))
-        elif name in ORDER_DATE_COLUMNS:
-            cols.append(lenient_date(name).alias(name))
+    for name in ORDERS.fieldNames():
+        if name in ORDER_DATE_COLUMNS:
+            cols.append(date_from_text(F.col(name)).alias(name))
         elif name == "discount_pct":
-            cols.append(F.coalesce(lenient_double(name), F.lit(0.0)).alias(name))
+            cols.append(F.coalesce(double_from_text(F.col(name)), F.lit(0.0)).alias(name))
         elif name in ORDER_NUMBER_COLUMNS:
-            cols.append(lenient_double(name).alias(name))
+            cols.append(double_from_text(F.col(name)).alias(name))
         else:
-            cols.append(normalize_text(name).alias(name))
-    return orders.select(*cols)
+            cols.append(F.col(name))
+    return normalised.select(*cols)
+
+
+def _normalised(df: DataFrame, keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """Strip every text column, then map placeholder words to NULL.
+
+    Three steps (strip, map, then the caller's parsing) in separate
+    projections: each step reads the previous one's value more than once,
+    and the optimizer keeps such projections apart instead of repeating the
+    work inside one expression.
+    """
+    cols = [c for c in df.columns if c not in keep]
+    stripped = df.select(*[F.col(c) if c in keep else strip_text(c).alias(c) for c in df.columns])
+    return stripped.select(*[F.col(c) if c not in cols else null_tokens_to_null(c).alias(c) for c in df.columns])
 
 
 def _clean_master(master: DataFrame, columns: list[str], key: str) -> DataFrame:
-    normalised = master.select(*[normalize_text(c).alias(c) for c in columns])
+    normalised = _normalised(master.select(*columns))
     return normalised.where(F.col(key).isNotNull()).distinct()
 
 
@@ -85,15 +96,9 @@ def latest_order_lines(typed_orders: DataFrame) -> DataFrame:
 
 def type_fulfillment(fulfillment: DataFrame) -> DataFrame:
     """Typed fulfillment rows: text normalised, requested date parsed leniently."""
-    cols = []
-    for name in FULFILLMENT.fieldNames():
-        if name in ("sales_document", "sales_document_item", "extracted_at"):
-            cols.append(F.col(name))
-        elif name == "requested_delivery_date":
-            cols.append(lenient_date(name).alias(name))
-        else:
-            cols.append(normalize_text(name).alias(name))
-    return fulfillment.select(*cols)
+    keys = ("sales_document", "sales_document_item", "extracted_at")
+    normalised = _normalised(fulfillment.select(*FULFILLMENT.fieldNames()), keys)
+    return normalised.withColumn("requested_delivery_date", date_from_text(F.col("requested_delivery_date")))
 
 
 FULFILLMENT_OUTPUT = [c for c in FULFILLMENT.fieldNames() if c != "extracted_at"]

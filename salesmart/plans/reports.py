@@ -344,8 +344,8 @@ def approx_customers_by_category(star: Star, slicers: Slicers = NO_SLICERS) -> D
     pairs = fact.select("product_key", "customer_key").distinct()
     customers = star.dim_customer.select("customer_key", "sold_to_customer")
     products = star.dim_product.select("product_key", "product_category")
-    keyed = sized_join(pairs, customers, ["customer_key"], "inner")
-    keyed = sized_join(keyed, products, ["product_key"], "inner")
+    keyed = sized_join(pairs, customers, ["customer_key"], "inner", small_bytes=star.size_of("dim_customer"))
+    keyed = sized_join(keyed, products, ["product_key"], "inner", small_bytes=star.size_of("dim_product"))
     return (
         keyed.where(F.col("product_category").isNotNull() & F.col("sold_to_customer").isNotNull())
         .groupBy("product_category")

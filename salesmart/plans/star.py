@@ -23,9 +23,10 @@ from salesmart.operators.dimensions import (
     build_dim_product,
     build_fact_sales,
 )
-from salesmart.operators.joins import DEFAULT_POLICY, JoinPolicy
-from salesmart.schemas import FACT_COLUMNS, FACT_PARTITION, STAR_SCHEMAS
-from salesmart.sources.extracts import Extracts, read_extracts
+from salesmart.operators.joins import DEFAULT_POLICY, JoinPolicy, estimated_bytes
+from salesmart.schemas import EXTRACT_SCHEMAS, FACT_COLUMNS, FACT_PARTITION, STAR_SCHEMAS
+from salesmart.operators.typed import latest_order_lines, type_orders
+from salesmart.sources.extracts import Extracts, extract_path, read_extracts
 from salesmart.sources.storage import TableStore, new_version
 
 STAR_TABLES = ["dim_customer", "dim_product", "dim_date", "fact_sales"]
@@ -40,6 +41,11 @@ class Star:
     dim_date: DataFrame
     fact_sales: DataFrame
     version: str | None = None
+    sizes: dict[str, int] | None = None
+
+    def size_of(self, table: str) -> int | None:
+        """Estimated payload of a dimension, measured when the star was written."""
+        return (self.sizes or {}).get(table)
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -55,46 +61,69 @@ def with_order_year(fact: DataFrame) -> DataFrame:
     return fact.withColumn(FACT_PARTITION, F.floor(F.col("date_key") / 10000).cast("int"))
 
 
-def snapshot_fingerprint(extracts: Extracts) -> str:
-    """A digest of an export snapshot: row count, content hash and latest export time per extract.
+def snapshot_fingerprint(spark: SparkSession, source_dir: str) -> str:
+    """A digest of the files of an export snapshot: their paths, sizes and modification times.
 
-    One aggregate per extract, no shuffle.  Used to reuse a star already built
-    from the same snapshot.
+    One job over the file metadata of the four extracts, reading no data
+    columns.  Used to reuse a star already built from the same files.
     """
-    parts = []
-    for name, df in sorted(extracts.as_dict().items()):
-        agg = [F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*df.columns)).alias("h")]
-        if "extracted_at" in df.columns:
-            agg.append(F.max("extracted_at").cast("string").alias("t"))
-        row = df.agg(*agg).first()
-        parts.append(f"{name}:{row['n']}:{row['h']}:{row.asDict().get('t', '')}")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()
+    parts = None
+    for name in EXTRACT_SCHEMAS:
+        files = (
+            spark.read.schema(EXTRACT_SCHEMAS[name])
+            .parquet(extract_path(source_dir, name))
+            .select(
+                F.lit(name).alias("extract"),
+                F.col("_metadata.file_path").alias("path"),
+                F.col("_metadata.file_size").alias("size"),
+                F.col("_metadata.file_modification_time").cast("string").alias("mtime"),
+            )
+            .distinct()
+        )
+        parts = files if parts is None else parts.unionByName(files)
+    rows = (
+        parts.groupBy("extract")
+        .agg(F.count(F.lit(1)).alias("files"), F.bit_xor(F.xxhash64("path", "size", "mtime")).alias("h"))
+        .orderBy("extract")
+        .collect()
+    )
+    text = "|".join(f"{r['extract']}:{r['files']}:{r['h']}" for r in rows)
+    return hashlib.sha1(text.encode()).hexdigest()
 
 
 def write_star(
     store: TableStore,
-    clean: DataFrame,
-    rejected: DataFrame | None,
+    extracts: Extracts,
     version: str,
     customer_join: str = "sales_area",
     policy: JoinPolicy = DEFAULT_POLICY,
     **attributes: str,
 ) -> Star:
-    """Build the star from clean lines, write every table as ``version`` and publish it."""
-    store.write("clean_order_lines", clean, version)
+    """Build the star of an export snapshot, write every table as ``version`` and publish it.
+
+    The current order lines are stored first and feed both the clean lines
+    and the quarantine; the clean lines are stored next and feed the three
+    dimensions and the fact.  Each stored table cuts the lineage, so a lost
+    executor only recomputes work since the last table.
+    """
+    store.write("order_lines_latest", latest_order_lines(type_orders(extracts.orders)), version)
+    lines = store.read("order_lines_latest", version)
+    store.write("clean_order_lines", clean_order_lines(extracts, policy=policy, lines=lines), version)
     clean = store.read("clean_order_lines", version)
-    tables = ["clean_order_lines"]
-    if rejected is not None:
-        store.write("rejected_order_lines", rejected, version)
-        tables.append("rejected_order_lines")
+    store.write("rejected_order_lines", rejected_lines(extracts, lines=lines), version)
+    tables = ["order_lines_latest", "clean_order_lines", "rejected_order_lines"]
     store.write("dim_customer", build_dim_customer(clean), version)
     store.write("dim_product", build_dim_product(clean), version)
     store.write("dim_date", build_dim_date(clean), version)
     dim_customer = store.read("dim_customer", version, STAR_SCHEMAS["dim_customer"])
     dim_product = store.read("dim_product", version, STAR_SCHEMAS["dim_product"])
+    sizes = {
+        "bytes_dim_customer": str(estimated_bytes(dim_customer)),
+        "bytes_dim_product": str(estimated_bytes(dim_product)),
+    }
     fact = build_fact_sales(clean, dim_customer, dim_product, customer_join, policy)
     store.write("fact_sales", with_order_year(fact), version, partition_by=[FACT_PARTITION])
-    store.commit(version, tables + STAR_TABLES, customer_join=customer_join, **attributes)
+    store.commit(version, tables + STAR_TABLES, customer_join=customer_join, **sizes, **attributes)
     return read_star(store, version)
 
 
@@ -108,12 +137,10 @@ def refresh_star(
 ) -> Star:
     """Full refresh: extracts in, a new published star version out."""
     extracts = read_extracts(spark, source_dir)
-    version = new_version()
-    clean = clean_order_lines(extracts, policy=policy)
     attrs = {"source": source_dir}
     if fingerprint is not None:
         attrs["fingerprint"] = fingerprint
-    return write_star(store, clean, rejected_lines(extracts), version, customer_join, policy, **attrs)
+    return write_star(store, extracts, new_version(), customer_join, policy, **attrs)
 
 
 def read_star(store: TableStore, version: str | None = None) -> Star:
@@ -124,7 +151,14 @@ def read_star(store: TableStore, version: str | None = None) -> Star:
     tables = {name: store.read(name, version, STAR_SCHEMAS[name]) for name in STAR_TABLES[:3]}
     fact_schema = StructType([*STAR_SCHEMAS["fact_sales"].fields, StructField(FACT_PARTITION, IntegerType())])
     fact = store.read("fact_sales", version, fact_schema)
-    return Star(tables["dim_customer"], tables["dim_product"], tables["dim_date"], fact, version)
+    sizes = {}
+    manifest = store.manifest()
+    if manifest is not None:
+        wanted = [c for c in manifest.columns if c.startswith("bytes_")]
+        row = manifest.where(F.col("version") == version).select(*wanted).first() if wanted else None
+        if row is not None:
+            sizes = {k.removeprefix("bytes_"): int(v) for k, v in row.asDict().items() if v is not None}
+    return Star(tables["dim_customer"], tables["dim_product"], tables["dim_date"], fact, version, sizes)
 
 
 def source_store(spark: SparkSession, area: str, source_dir: str) -> TableStore:
@@ -141,23 +175,12 @@ def star_for_source(
 ) -> Star:
     """The published star of an export snapshot, built only if it does not exist yet."""
     store = source_store(spark, "warehouse", source_dir)
-    extracts = read_extracts(spark, source_dir)
-    fingerprint = snapshot_fingerprint(extracts)
+    fingerprint = snapshot_fingerprint(spark, source_dir)
     version = store.latest(fingerprint=fingerprint, customer_join=customer_join)
     if version is not None:
         return read_star(store, version)
-    version = new_version()
-    clean = clean_order_lines(extracts, policy=policy)
-    return write_star(
-        store,
-        clean,
-        rejected_lines(extracts),
-        version,
-        customer_join,
-        policy,
-        source=source_dir,
-        fingerprint=fingerprint,
-    )
+    extracts = read_extracts(spark, source_dir)
+    return write_star(store, extracts, new_version(), customer_join, policy, source=source_dir, fingerprint=fingerprint)
 
 
 def fact_columns(fact: DataFrame) -> DataFrame:

@@ -86,10 +86,10 @@ def sliced_fact(star: Star, slicers: Slicers = NO_SLICERS, policy: JoinPolicy =
         fact = fact.where(F.col("distribution_channel").isin(list(slicers.channels)))
     if slicers.categories:
         keys = star.dim_product.where(F.col("product_category").isin(list(slicers.categories))).select("product_key")
-        fact = sized_join(fact, keys, ["product_key"], "left_semi", policy=policy)
+        fact = sized_join(fact, keys, ["product_key"], "left_semi", small_bytes=star.size_of("dim_product"), policy=policy)
     if slicers.segments:
         keys = star.dim_customer.where(F.col("customer_segment").isin(list(slicers.segments))).select("customer_key")
-        fact = sized_join(fact, keys, ["customer_key"], "left_semi", policy=policy)
+        fact = sized_join(fact, keys, ["customer_key"], "left_semi", small_bytes=star.size_of("dim_customer"), policy=policy)
     return fact.select(*FACT_COLUMNS)
 
 
@@ -101,8 +101,24 @@ def sales_view(star: Star, slicers: Slicers = NO_SLICERS, policy: JoinPolicy = D
     salted, the date dimension is always small enough to broadcast.
     """
     fact = sliced_fact(star, slicers, policy)
-    view = sized_join(fact, customer_dimension(star), ["customer_key"], "left", skew_column="customer_key", policy=policy)
-    view = sized_join(view, star.dim_product, ["product_key"], "left", skew_column="product_key", policy=policy)
+    view = sized_join(
+        fact,
+        customer_dimension(star),
+        ["customer_key"],
+        "left",
+        skew_column="customer_key",
+        small_bytes=star.size_of("dim_customer"),
+        policy=policy,
+    )
+    view = sized_join(
+        view,
+        star.dim_product,
+        ["product_key"],
+        "left",
+        skew_column="product_key",
+        small_bytes=star.size_of("dim_product"),
+        policy=policy,
+    )
     view = view.join(F.broadcast(star.dim_date), "date_key", "left")
     return view.select(*VIEW_COLUMNS)
 
@@ -159,9 +175,9 @@ def rollup(
     pre = fact.groupBy(*fact_keys).agg(*aggs)
 
     if "customer" in needed:
-        pre = sized_join(pre, customer_dimension(star), ["customer_key"], "left", policy=policy)
+        pre = sized_join(pre, customer_dimension(star), ["customer_key"], "left", small_bytes=star.size_of("dim_customer"), policy=policy)
     if "product" in needed:
-        pre = sized_join(pre, star.dim_product, ["product_key"], "left", policy=policy)
+        pre = sized_join(pre, star.dim_product, ["product_key"], "left", small_bytes=star.size_of("dim_product"), policy=policy)
     if "date" in needed:
         pre = pre.join(F.broadcast(star.dim_date), "date_key", "left")
     if drop_null_keys:

@@ -52,9 +52,27 @@ def extract_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+# Extracts large enough that their typing should use the whole cluster.
+LINE_EXTRACTS = ("erp_orders", "erp_fulfillment")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    An export written as one large row group is read by a single task, and
+    the per-row typing after it would run in that task alone.  A scan that
+    already has enough splits, as any large input has, is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_extract(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one extract with its fixed schema."""
-    return spark.read.schema(EXTRACT_SCHEMAS[name]).parquet(extract_path(source_dir, name))
+    df = spark.read.schema(EXTRACT_SCHEMAS[name]).parquet(extract_path(source_dir, name))
+    return spread(df) if name in LINE_EXTRACTS else df
 
 
 def read_extracts(spark: SparkSession, source_dir: str, names: list[str] | None = None) -> Extracts:
