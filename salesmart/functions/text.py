@@ -48,22 +48,42 @@ NULL_TOKENS = (
 )
 
 
+def _sql_literal(text: str) -> str:
+    """A Spark SQL string literal, every character written as a \\u escape."""
+    return "'" + "".join(f"\\u{ord(ch):04x}" for ch in text) + "'"
+
+
+def _strip_sql(name: str) -> str:
+    c = f"`{name}`"
+    chars = ", ".join(_sql_literal(ch) for ch in STRIP_CHARACTERS)
+    padded = f"substring({c}, 1, 1) IN ({chars}) OR substring({c}, -1, 1) IN ({chars})"
+    return f"CASE WHEN {padded} THEN btrim({c}, {_sql_literal(STRIP_CHARACTERS)}) ELSE {c} END"
+
+
+def _null_tokens_sql(name: str) -> str:
+    c = f"`{name}`"
+    tokens = ", ".join(_sql_literal(t) for t in NULL_TOKENS)
+    return f"CASE WHEN {c} IN ({tokens}) THEN NULL ELSE {c} END"
+
+
 def strip_text(col: Column | str) -> Column:
     """Remove leading and trailing white space, keeping case and inner text.
 
     Most values carry no padding, so the trim only runs when the first or
-    last character is one of the white-space characters.
+    last character is one of the white-space characters.  A column given by
+    name is built as one SQL expression, which the JVM parses in one call.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    chars = list(STRIP_CHARACTERS)
-    padded = F.substring(c, 1, 1).isin(*chars) | F.substring(c, -1, 1).isin(*chars)
-    return F.when(padded, F.btrim(c, F.lit(STRIP_CHARACTERS))).otherwise(c)
+    if isinstance(col, str):
+        return F.expr(_strip_sql(col))
+    padded = col.substr(1, 1).isin(*STRIP_CHARACTERS) | F.substring(col, -1, 1).isin(*STRIP_CHARACTERS)
+    return F.when(padded, F.btrim(col, F.lit(STRIP_CHARACTERS))).otherwise(col)
 
 
 def null_tokens_to_null(col: Column | str) -> Column:
     """Turn placeholder words of an already stripped value into NULL."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(~c.isin(*NULL_TOKENS), c)
+    if isinstance(col, str):
+        return F.expr(_null_tokens_sql(col))
+    return F.when(~col.isin(*NULL_TOKENS), col)
 
 
 def normalize_text(col: Column | str) -> Column:
@@ -72,6 +92,8 @@ def normalize_text(col: Column | str) -> Column:
     Case and Unicode form are kept: ``Mid Market`` and ``mid market`` stay
     different values, as they are in the source system.
     """
+    if isinstance(col, str):
+        return F.expr(_null_tokens_sql(col).replace(f"`{col}`", f"({_strip_sql(col)})"))
     return null_tokens_to_null(strip_text(col))
 
 
