@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import utc_hour_start
-from salesmart.functions.money import exact_partial, fallback_partial, finish_exact
+from salesmart.functions.money import exact_partial, fallback_partial
 from salesmart.operators.cleaning import clean_lines, first_failed_rule, with_measures
 from salesmart.operators.joins import DEFAULT_POLICY, JoinPolicy, sized_join
 from salesmart.operators.quality import late_rows
@@ -86,7 +86,7 @@ def _changed_keys(rows: DataFrame) -> DataFrame:
 
 def _replace_keys(previous: DataFrame, changed: DataFrame, fresh: DataFrame, key: list[str]) -> DataFrame:
     """Rows of ``previous`` whose key is not in ``changed``, plus ``fresh``."""
-    return previous.join(changed, key, "left_anti").unionByName(fresh)
+    return previous.join(changed, key, "left_anti").select(*previous.columns).unionByName(fresh)
 
 
 def ingest_batch(
@@ -135,7 +135,9 @@ def ingest_batch(
         clean = _replace_keys(old_clean, changed, fresh_clean, LINE_KEY)
         old_rejected = store.read("rejected_lines", previous)
         kept_rejected = old_rejected.where(F.col("sales_document_item").isNull()).unionByName(
-            old_rejected.where(F.col("sales_document_item").isNotNull()).join(changed, LINE_KEY, "left_anti")
+            old_rejected.where(F.col("sales_document_item").isNotNull())
+            .join(changed, LINE_KEY, "left_anti")
+            .select(*old_rejected.columns)
         )
         rejected = kept_rejected.unionByName(fresh_rejected).distinct()
     store.write("clean_lines", clean, version)
@@ -294,7 +296,7 @@ def match_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     if previous is not None:
         old = store.read("matches", previous)
         kept = old.where(F.col("sales_document_item").isNull()).unionByName(
-            old.where(F.col("sales_document_item").isNotNull()).join(touched, LINE_KEY, "left_anti")
+            old.where(F.col("sales_document_item").isNotNull()).join(touched, LINE_KEY, "left_anti").select(*old.columns)
         )
         fresh = kept.unionByName(fresh)
     store.write("matches", fresh, version)
@@ -329,10 +331,3 @@ def stream_order_fulfillment_match(spark: SparkSession, source_dir: str, max_fil
     if latest is None:
         return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in zip(MATCH_COLUMNS, ["long", "long", "timestamp", "timestamp", "string", "string"])))
     return store.read("matches", latest).select(*MATCH_COLUMNS)
-
-
-def daily_amount(totals: DataFrame) -> DataFrame:
-    """Finish the exact daily amounts of the daily revenue table."""
-    return totals.groupBy("order_date").agg(
-        F.sum("lines").alias("lines"), finish_exact("amount_exact", "amount_double").alias("amount")
-    )

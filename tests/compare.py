@@ -7,6 +7,7 @@ from collections import Counter
 from datetime import date, datetime, timezone
 
 import duckdb
+from pathlib import Path
 
 EXTRACTS = ["erp_customers", "erp_materials", "erp_orders", "erp_fulfillment"]
 
@@ -15,7 +16,9 @@ def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in EXTRACTS:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source_dir}/{name}.parquet')")
+        path = Path(source_dir) / f"{name}.parquet"
+        files = f"{path}/*.parquet" if path.is_dir() else str(path)
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
