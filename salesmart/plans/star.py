@@ -176,11 +176,22 @@ def star_for_source(
     """The published star of an export snapshot, built only if it does not exist yet."""
     store = source_store(spark, "warehouse", source_dir)
     fingerprint = snapshot_fingerprint(spark, source_dir)
+    known = (id(spark), store.root, fingerprint, customer_join)
+    if known in _PUBLISHED:
+        return _PUBLISHED[known]
     version = store.latest(fingerprint=fingerprint, customer_join=customer_join)
     if version is not None:
-        return read_star(store, version)
-    extracts = read_extracts(spark, source_dir)
-    return write_star(store, extracts, new_version(), customer_join, policy, source=source_dir, fingerprint=fingerprint)
+        star = read_star(store, version)
+    else:
+        extracts = read_extracts(spark, source_dir)
+        star = write_star(store, extracts, new_version(), customer_join, policy, source=source_dir, fingerprint=fingerprint)
+    _PUBLISHED[known] = star
+    return star
+
+
+# Stars already looked up in this process, by session, store, snapshot and mode.
+# A changed snapshot has another fingerprint, so an entry is never stale.
+_PUBLISHED: dict[tuple, Star] = {}
 
 
 def fact_columns(fact: DataFrame) -> DataFrame:
