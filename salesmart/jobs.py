@@ -31,7 +31,7 @@ from salesmart.operators.typed import (
     type_orders,
 )
 from salesmart.plans import incremental, reports
-from salesmart.plans.star import fact_columns, refresh_star, source_store, star_for_source
+from salesmart.plans.star import fact_columns, published_table, refresh_star, source_store, star_for_source
 from salesmart.plans.validation import validate_star
 from salesmart.plans.view import Slicers, sales_view as _sales_view
 from salesmart.sources.csv_io import write_csv_tables
@@ -43,6 +43,18 @@ def _store(spark: SparkSession, area: str, source_dir: str) -> TableStore:
     return source_store(spark, area, source_dir)
 
 
+def _current_lines(spark: SparkSession, source_dir: str, orders: DataFrame) -> DataFrame:
+    """Current order lines: stored with the published star when there is one, else computed."""
+    stored = published_table(spark, source_dir, "order_lines_latest")
+    return stored if stored is not None else latest_order_lines(type_orders(orders))
+
+
+def _clean_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean lines: stored with the published star when there is one, else computed."""
+    stored = published_table(spark, source_dir, "clean_order_lines")
+    return stored if stored is not None else _clean_order_lines(read_extracts(spark, source_dir))
+
+
 # --- Typed and current extracts ---------------------------------------------
 
 
@@ -82,12 +94,13 @@ def order_lines_latest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def joined_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current order lines with customer, material and fulfillment attributes (29 columns)."""
-    return staged_lines(read_extracts(spark, source_dir))
+    ex = read_extracts(spark, source_dir)
+    return staged_lines(ex, lines=_current_lines(spark, source_dir, ex.orders))
 
 
 def clean_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean order lines with revenue, discount, cost, profit and shipping-day measures."""
-    return _clean_order_lines(read_extracts(spark, source_dir))
+    return _clean_lines(spark, source_dir)
 
 
 def clean_order_lines_keep_missing_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -96,7 +109,14 @@ def clean_order_lines_keep_missing_keys(spark: SparkSession, source_dir: str) ->
 
 
 def rejected_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rejected order rows with the first cleaning rule each fails, written to a quarantine table."""
+    """Rejected order rows with the first cleaning rule each fails, written to a quarantine table.
+
+    When a star has been published from these files its quarantine table is
+    the answer; otherwise the rejections are computed and stored.
+    """
+    stored = published_table(spark, source_dir, "rejected_order_lines")
+    if stored is not None:
+        return stored
     rejected = rejected_lines(read_extracts(spark, source_dir))
     store = _store(spark, "staged", source_dir)
     version = new_version()
@@ -376,33 +396,34 @@ def approx_top_materials(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_master_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers with several master versions and the current lines they touch."""
     ex = read_extracts(spark, source_dir, ["erp_customers", "erp_orders"])
-    lines = latest_order_lines(type_orders(ex.orders))
+    lines = _current_lines(spark, source_dir, ex.orders)
     return quality.master_conflicts(clean_customers(ex.customers), lines, "sold_to_customer")
 
 
 def material_master_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Materials with several master versions and the current lines they touch."""
     ex = read_extracts(spark, source_dir, ["erp_materials", "erp_orders"])
-    lines = latest_order_lines(type_orders(ex.orders))
+    lines = _current_lines(spark, source_dir, ex.orders)
     return quality.master_conflicts(clean_materials(ex.materials), lines, "material_id")
 
 
 def fulfillment_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines without delivery data, delivery data without lines, conflicting deliveries."""
     ex = read_extracts(spark, source_dir, ["erp_orders", "erp_fulfillment"])
-    return quality.fulfillment_coverage(latest_order_lines(type_orders(ex.orders)), latest_fulfillment(ex.fulfillment))
+    lines = _current_lines(spark, source_dir, ex.orders)
+    return quality.fulfillment_coverage(lines, latest_fulfillment(ex.fulfillment))
 
 
 def unknown_reference_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current lines whose customer or material reference is missing or unknown."""
     ex = read_extracts(spark, source_dir, ["erp_orders", "erp_customers", "erp_materials"])
-    lines = latest_order_lines(type_orders(ex.orders))
+    lines = _current_lines(spark, source_dir, ex.orders)
     return quality.unknown_references(lines, clean_customers(ex.customers), clean_materials(ex.materials))
 
 
 def negative_lead_time_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per shipping condition, clean lines requesting delivery before the order date."""
-    return quality.negative_lead_times(_clean_order_lines(read_extracts(spark, source_dir)))
+    return quality.negative_lead_times(_clean_lines(spark, source_dir))
 
 
 def case_variant_codes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -420,7 +441,7 @@ def case_variant_codes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_by_document_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, lines and free-of-charge lines per sales document type."""
-    return quality.revenue_by_document_type(_clean_order_lines(read_extracts(spark, source_dir)))
+    return quality.revenue_by_document_type(_clean_lines(spark, source_dir))
 
 
 def extract_volume_by_day(spark: SparkSession, source_dir: str) -> DataFrame:

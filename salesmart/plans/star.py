@@ -31,6 +31,10 @@ from salesmart.sources.storage import TableStore, new_version
 
 STAR_TABLES = ["dim_customer", "dim_product", "dim_date", "fact_sales"]
 
+# Part of every snapshot fingerprint: raise it whenever the build logic
+# changes, so stars built by an earlier release are not reused.
+BUILD_REVISION = "3"
+
 
 @dataclass(frozen=True)
 class Star:
@@ -87,7 +91,7 @@ def snapshot_fingerprint(spark: SparkSession, source_dir: str) -> str:
         .orderBy("extract")
         .collect()
     )
-    text = "|".join(f"{r['extract']}:{r['files']}:{r['h']}" for r in rows)
+    text = BUILD_REVISION + "|" + "|".join(f"{r['extract']}:{r['files']}:{r['h']}" for r in rows)
     return hashlib.sha1(text.encode()).hexdigest()
 
 
@@ -189,6 +193,24 @@ def star_for_source(
     return star
 
 
+def published_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame | None:
+    """A table stored with the published star of this snapshot, if one exists.
+
+    The refresh stores the current order lines (``order_lines_latest``), the
+    clean lines (``clean_order_lines``) and the quarantine
+    (``rejected_order_lines``) beside the star.  Jobs that need them read the
+    stored table instead of recomputing it; when no star has been built from
+    these exact files, this returns None and nothing is built.
+    """
+    store = source_store(spark, "warehouse", source_dir)
+    fingerprint = snapshot_fingerprint(spark, source_dir)
+    known = (id(spark), store.root, fingerprint, "sales_area")
+    version = _PUBLISHED[known].version if known in _PUBLISHED else store.latest(fingerprint=fingerprint)
+    if version is None:
+        return None
+    return store.read(name, version)
+
+
 # Stars already looked up in this process, by session, store, snapshot and mode.
 # A changed snapshot has another fingerprint, so an entry is never stale.
 _PUBLISHED: dict[tuple, Star] = {}
