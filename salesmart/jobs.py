@@ -104,7 +104,7 @@ def clean_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_order_lines_keep_missing_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cleaning that keeps lines lacking a customer or material id (the original tool's behaviour)."""
+    """Cleaning that keeps lines lacking a customer or material id, each with NULL attributes on that side."""
     return _clean_order_lines(read_extracts(spark, source_dir), keep_missing_keys=True)
 
 
@@ -166,7 +166,11 @@ def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_sales_customer_only(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The original tool's fact, whose customer-number-only lookup repeats lines."""
+    """The fact with customer keys looked up by customer number alone, which repeats lines.
+
+    Each line is paired with every member of its customer and material, so
+    summed measures are inflated; kept to compare with figures produced that way.
+    """
     star = _star(spark, source_dir)
     store = _store(spark, "warehouse", source_dir)
     clean = store.read("clean_order_lines", star.version)

@@ -84,7 +84,8 @@ def key_lines(
     (NULLs equal), so every line finds exactly one of each.
     ``customer_only`` matches on the customer number and material id alone,
     pairing a line with every member of its customer and material; it
-    repeats lines and inflates sums, as the original dashboard's fact did.
+    repeats lines and inflates sums; it is kept to reproduce figures computed
+    that way.
     """
     if customer_join not in CUSTOMER_JOIN_MODES:
         raise ValueError(f"customer_join must be one of {CUSTOMER_JOIN_MODES}")

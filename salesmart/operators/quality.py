@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.calendar import lag_days, utc_date
 from salesmart.functions.money import exact_sum
 from salesmart.functions.text import fold_code
-from salesmart.schemas import LINE_KEY, ORDERS
+from salesmart.schemas import LINE_KEY
 
 
 def duplicate_rows(raw: DataFrame) -> DataFrame:
@@ -173,5 +173,3 @@ def late_rows(typed_orders: DataFrame, threshold_days: int = 3) -> DataFrame:
         .where(F.col("lag_days") > threshold_days)
     )
 
-
-RAW_ORDER_COLUMNS = ORDERS.fieldNames()

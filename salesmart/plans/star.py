@@ -217,5 +217,5 @@ _PUBLISHED: dict[tuple, Star] = {}
 
 
 def fact_columns(fact: DataFrame) -> DataFrame:
-    """The fact's contract columns, without its storage partition column."""
+    """The fact's published columns, without its storage partition column."""
     return fact.select(*FACT_COLUMNS)

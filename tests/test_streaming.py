@@ -34,7 +34,7 @@ def split_source(spark, sf_small):
         "stream_order_fulfillment_match",
     ],
 )
-def test_stream_in_batches_equals_reference(spark, split_source, name):
+def test_stream_in_batches_equals_batch_sql(spark, split_source, name):
     df = getattr(stream_jobs, name)(spark, split_source, max_files_per_trigger=1)
     cols, expected = duckdb_rows(split_source, reference_sql(name))
     assert df.columns == cols
