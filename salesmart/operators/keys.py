@@ -33,10 +33,14 @@ def dense_keys(
     """
     spark = members.sparkSession
     ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # ranges of a small dimension; merged partitions stay in key order.
+    if partitions:
+        ranged = members.repartitionByRange(partitions, *_sort_order(order))
+    else:
+        ranged = members.repartitionByRange(*_sort_order(order))
     ranged = (
-        members.repartitionByRange(n, *_sort_order(order))
-        .sortWithinPartitions(*_sort_order(order))
+        ranged.sortWithinPartitions(*_sort_order(order))
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
         .checkpoint(eager=True)
