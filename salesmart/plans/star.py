@@ -33,7 +33,7 @@ STAR_TABLES = ["dim_customer", "dim_product", "dim_date", "fact_sales"]
 
 # Part of every snapshot fingerprint: raise it whenever the build logic
 # changes, so stars built by an earlier release are not reused.
-BUILD_REVISION = "3"
+BUILD_REVISION = "4"
 
 
 @dataclass(frozen=True)
