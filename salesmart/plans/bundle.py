@@ -2,8 +2,9 @@
 
 The slicers are applied once: the sliced fact is materialised in the shared
 folder and every report of the page is computed from it, so a request reads
-and filters the fact a single time however many charts it draws.  An empty
-selection computes nothing.
+and filters the fact a single time however many charts it draws.  Without
+slicers the stored fact is used as it is.  An empty selection computes
+nothing.
 """
 
 from __future__ import annotations
@@ -42,9 +43,12 @@ def report_bundle(
     n: int = 10,
 ) -> ReportBundle:
     """KPIs, breakdown, top materials, trends, mixes, shipping performance and details."""
-    ensure_checkpoint_dir(star.fact_sales.sparkSession)
-    fact = sliced_fact(star, slicers).checkpoint(eager=True)
-    sliced = Star(star.dim_customer, star.dim_product, star.dim_date, fact, star.version)
+    if slicers.is_empty():
+        fact = star.fact_sales
+    else:
+        ensure_checkpoint_dir(star.fact_sales.sparkSession)
+        fact = sliced_fact(star, slicers).checkpoint(eager=True)
+    sliced = Star(star.dim_customer, star.dim_product, star.dim_date, fact, star.version, star.sizes)
     if fact.isEmpty():
         return ReportBundle({})
     return ReportBundle(

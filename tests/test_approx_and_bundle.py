@@ -60,3 +60,12 @@ def test_bundle_matches_single_reports(star):
     assert [tuple(r) for r in bundle.reports["kpis"].collect()] == [tuple(r) for r in reports.kpis(star).collect()]
     assert bundle.reports["details"].count() == star.fact_sales.count()
     assert bundle.as_rows().where(F.col("report") == "segment_mix").count() == reports.revenue_mix(star, "customer_segment").count()
+
+
+def test_sliced_bundle_matches_sliced_reports(star):
+    from salesmart.plans.view import Slicers
+
+    slicers = Slicers.of(years=[2024], channels=["Web Shop", "Field Sales"])
+    bundle = report_bundle(star, slicers)
+    assert [tuple(r) for r in bundle.reports["kpis"].collect()] == [tuple(r) for r in reports.kpis(star, slicers).collect()]
+    assert bundle.reports["details"].count() == reports.order_details(star, slicers).count()
