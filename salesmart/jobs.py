@@ -28,12 +28,14 @@ from salesmart.operators.typed import (
     clean_materials,
     latest_fulfillment,
     latest_order_lines,
+    latest_versions,
     type_orders,
 )
 from salesmart.plans import incremental, reports
 from salesmart.plans.star import fact_columns, published_table, refresh_star, source_store, star_for_source
 from salesmart.plans.validation import validate_star
 from salesmart.plans.view import Slicers, sales_view as _sales_view
+from salesmart.schemas import LINE_KEY, ORDERS
 from salesmart.sources.csv_io import write_csv_tables
 from salesmart.sources.extracts import read_extracts
 from salesmart.sources.storage import TableStore, new_version
@@ -79,16 +81,21 @@ def fulfillment_latest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_lines_latest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The current version of every order line, stored as a staged table and read back.
+    """The current version of every order line, upserted into the staged line table.
 
-    Re-sent lines replace earlier versions by line key and exact repeats
-    collapse; running it again on the same input writes an identical table.
+    The export rows are merged with the table's previous version by line key:
+    the latest export of a line wins and exact repeats collapse.  Merging is
+    idempotent, so running it again on the same input leaves the table as it was.
     """
-    lines = latest_order_lines(type_orders(read_extracts(spark, source_dir, ["erp_orders"]).orders))
+    typed = type_orders(read_extracts(spark, source_dir, ["erp_orders"]).orders)
     store = _store(spark, "staged", source_dir)
+    previous = store.latest(table="order_lines_latest")
+    rows = typed.where(F.col("sales_document_item").isNotNull())
+    if previous is not None:
+        rows = store.read("order_lines_latest", previous).unionByName(rows)
     version = new_version()
-    store.write("order_lines_latest", lines, version)
-    store.commit(version, ["order_lines_latest"])
+    store.write("order_lines_latest", latest_versions(rows, LINE_KEY, ORDERS.fieldNames()), version)
+    store.commit(version, ["order_lines_latest"], table="order_lines_latest")
     return store.read("order_lines_latest", version)
 
 
@@ -121,7 +128,7 @@ def rejected_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     store = _store(spark, "staged", source_dir)
     version = new_version()
     store.write("rejected_order_lines", rejected, version)
-    store.commit(version, ["rejected_order_lines"])
+    store.commit(version, ["rejected_order_lines"], table="rejected_order_lines")
     return store.read("rejected_order_lines", version)
 
 

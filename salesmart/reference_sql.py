@@ -110,8 +110,12 @@ def _needs(text: str) -> list[str]:
 @lru_cache(maxsize=None)
 def reference_sql(query: str) -> str:
     """The complete DuckDB SQL of one query."""
+    return compose(_files()[query].read_text())
+
+
+def compose(body: str) -> str:
+    """Complete SQL for ``body``, a final query whose first line may name the steps it needs."""
     files = _files()
-    body = files[query].read_text()
     order: list[str] = []
 
     def visit(step: str) -> None:
