@@ -246,14 +246,17 @@ def sales_view(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def slicer_options(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values each report slicer offers: years, categories, segments and channels."""
     return reports.slicer_options(_star(spark, source_dir))
 
 
 def kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, profit, discount, distinct documents, margin and mean shipping days over all sales."""
     return reports.kpis(_star(spark, source_dir))
 
 
 def kpis_sliced(spark: SparkSession, source_dir: str, slicers: Slicers = reports.DEFAULT_KPI_SLICERS) -> DataFrame:
+    """The KPIs for a slicer selection; no row when the selection leaves no sales."""
     return reports.kpis_sliced(_star(spark, source_dir), slicers)
 
 
@@ -265,6 +268,7 @@ def kpis_customer_only(spark: SparkSession, source_dir: str) -> DataFrame:
 def metric_breakdown(
     spark: SparkSession, source_dir: str, metric: str = "amount", dimension: str = "product_category", n: int = 10
 ) -> DataFrame:
+    """Top n values of one dimension by the sum of one metric (default revenue by category, top 10)."""
     return reports.metric_breakdown(_star(spark, source_dir), metric, dimension, n)
 
 
@@ -274,18 +278,22 @@ def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_materials(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    """Top n materials by revenue, grouped by description and brand."""
     return reports.top_materials(_star(spark, source_dir), n)
 
 
 def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per month in chronological order, labelled like 'Jan 2023'."""
     return reports.monthly_trend(_star(spark, source_dir), "amount")
 
 
 def monthly_profit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profit per month in chronological order, labelled like 'Jan 2023'."""
     return reports.monthly_trend(_star(spark, source_dir), "profit")
 
 
 def order_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line-level listing of the sales, ordered by order date, document and item."""
     return reports.order_details(_star(spark, source_dir))
 
 
@@ -299,26 +307,32 @@ def details_export(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def segment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per customer segment, largest first."""
     return reports.revenue_mix(_star(spark, source_dir), "customer_segment")
 
 
 def channel_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per distribution channel of the order, largest first."""
     return reports.revenue_mix(_star(spark, source_dir), "distribution_channel")
 
 
 def organization_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per sales organization of the order, largest first."""
     return reports.revenue_mix(_star(spark, source_dir), "sales_organization")
 
 
 def payment_terms_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per payment terms, largest first."""
     return reports.revenue_mix(_star(spark, source_dir), "payment_terms")
 
 
 def plant_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per delivering plant, largest first."""
     return reports.revenue_mix(_star(spark, source_dir), "plant")
 
 
 def shipping_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean requested lead time (one decimal) and revenue per shipping mode."""
     return reports.shipping_performance(_star(spark, source_dir))
 
 
@@ -330,74 +344,92 @@ def dashboard_report_bundle(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per month and product category."""
     return reports.monthly_revenue_by_category(_star(spark, source_dir))
 
 
 def margin_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, profit and margin per product category."""
     return reports.margin_by_category(_star(spark, source_dir))
 
 
 def documents_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct sales documents and lines per month."""
     return reports.documents_by_month(_star(spark, source_dir))
 
 
 def shipping_days_by_plant(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, mean requested lead time and revenue per plant and shipping mode."""
     return reports.shipping_days_by_plant(_star(spark, source_dir))
 
 
 def monthly_revenue_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue against the same month a year earlier."""
     return reports.monthly_revenue_growth(_star(spark, source_dir))
 
 
 def top_customers(spark: SparkSession, source_dir: str, n: int = 20) -> DataFrame:
+    """Top n customers by revenue over all their sales areas, with documents and lines."""
     return reports.top_customers(_star(spark, source_dir), n)
 
 
 def segment_channel_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and profit per customer segment and distribution channel."""
     return reports.segment_channel_matrix(_star(spark, source_dir))
 
 
 def discount_rate_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross sales, discounts and effective discount rate per channel."""
     return reports.discount_rate_by_channel(_star(spark, source_dir))
 
 
 def weekday_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and documents per weekday of the order date."""
     return reports.weekday_revenue(_star(spark, source_dir))
 
 
 def quarterly_revenue_by_org(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per quarter and sales organization."""
     return reports.quarterly_revenue_by_org(_star(spark, source_dir))
 
 
 def average_order_value_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, documents and mean document value per customer segment."""
     return reports.average_order_value_by_segment(_star(spark, source_dir))
 
 
 def customer_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last order date, documents, lines and revenue per customer."""
     return reports.customer_activity(_star(spark, source_dir))
 
 
 def orders_by_priority_and_terms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and documents per order priority and payment terms."""
     return reports.orders_by_priority_and_terms(_star(spark, source_dir))
 
 
 def brand_share_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each brand's share of its category's revenue."""
     return reports.brand_share_by_category(_star(spark, source_dir))
 
 
 def approx_documents_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct documents per month from mergeable sketches."""
     return reports.approx_documents_by_month(_star(spark, source_dir))
 
 
 def approx_customers_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct buying customers per product category."""
     return reports.approx_customers_by_category(_star(spark, source_dir))
 
 
 def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate quantiles of line revenue per shipping mode."""
     return reports.approx_amount_quantiles(_star(spark, source_dir))
 
 
 def approx_top_materials(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Materials on at least one percent of the lines, with their line counts."""
     return reports.approx_top_materials(_star(spark, source_dir))
 
 
