@@ -1,9 +1,9 @@
 """Money arithmetic: rounding and order-independent sums.
 
 Line measures are binary doubles.  A plain distributed ``sum`` of doubles
-depends on how rows are split over tasks, so totals are summed as decimals
-with 18 fractional digits, which is exact to far below a double's resolution,
-and converted back to double once.  Partial totals stay decimal so that they
+depends on how rows are split over tasks, so whole and fractional parts are
+summed as decimals, which is exact to far below a double's resolution, and
+converted back to double once.  Partial totals stay decimal so that they
 can be summed again without loss.
 """
 
@@ -13,7 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-EXACT = DecimalType(38, 18)
+WHOLE = DecimalType(38, 0)
+FRACTION = DecimalType(28, 18)
 
 
 def _col(c: Column | str) -> Column:
@@ -30,43 +31,28 @@ def round_half_even(col: Column | str, digits: int) -> Column:
     return F.rint(_col(col) * F.lit(scale)) / F.lit(scale)
 
 
-def as_exact(col: Column | str) -> Column:
-    """A double as an exact decimal, NULL when it does not fit."""
-    return _col(col).try_cast(EXACT)
-
-
-def exact_partial(col: Column | str) -> Column:
-    """Decimal partial sum of a double column, to be finished with :func:`exact_total`.
-
-    NULL when a value or the sum does not fit the decimal type.
-    """
+def whole_partial(col: Column | str) -> Column:
+    """Decimal sum of the whole parts of a double column."""
     c = _col(col)
-    return F.when(F.count(c) == F.count(as_exact(c)), F.try_sum(as_exact(c)))
+    return F.sum((c - c % F.lit(1.0)).cast(WHOLE))
 
 
-def fallback_partial(col: Column | str) -> Column:
-    """Plain double sum, used only when the exact sum overflows."""
-    return F.sum(_col(col))
+def fraction_partial(col: Column | str) -> Column:
+    """Decimal sum of the fractional parts of a double column."""
+    return F.sum((_col(col) % F.lit(1.0)).cast(FRACTION))
 
 
 def exact_sum(col: Column | str) -> Column:
-    """Exact sum of a double column as a double; 0.0 when there are no values.
+    """Sum of a double column that no order of rows changes; 0.0 when there are no values.
 
-    Falls back to a double sum only for values beyond 10^20, which the decimal
-    type cannot hold.
+    A value or total of over 38 digits raises an overflow error.
     """
-    c = _col(col)
-    return F.coalesce(exact_partial(c).cast("double"), F.sum(c), F.lit(0.0))
+    return F.coalesce(whole_partial(col).cast("double") + fraction_partial(col).cast("double"), F.lit(0.0))
 
 
-def finish_exact(partial: Column | str, fallback: Column | str) -> Column:
-    """Combine decimal partial sums (and their double fallbacks) into a double total."""
-    p, f = _col(partial), _col(fallback)
-    return F.coalesce(
-        F.when(F.count(f) == F.count(p), F.try_sum(p)).cast("double"),
-        F.sum(f),
-        F.lit(0.0),
-    )
+def finish_exact(whole: Column | str, fraction: Column | str) -> Column:
+    """Combine partial sums of whole and fractional parts into a double total."""
+    return F.coalesce(F.sum(_col(whole)).cast("double") + F.sum(_col(fraction)).cast("double"), F.lit(0.0))
 
 
 def safe_pct(numerator: Column | str, denominator: Column | str) -> Column:

@@ -32,7 +32,7 @@ from salesmart.operators.typed import (
     type_orders,
 )
 from salesmart.plans import incremental, reports
-from salesmart.plans.star import fact_columns, published_table, refresh_star, source_store, star_for_source
+from salesmart.plans.star import fact_columns, forget_published, published_table, refresh_star, snapshot_fingerprint, source_store, star_for_source
 from salesmart.plans.validation import validate_star
 from salesmart.plans.view import Slicers, sales_view as _sales_view
 from salesmart.schemas import LINE_KEY, ORDERS
@@ -185,9 +185,11 @@ def fact_sales_customer_only(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def star_schema_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Full refresh into a new published star version; returns the written fact."""
-    store = _store(spark, "refresh", source_dir)
-    star = refresh_star(spark, source_dir, store)
+    """Full refresh into a new published star version, which every later report reads; returns the written fact."""
+    read_extracts(spark, source_dir)
+    store = _store(spark, "warehouse", source_dir)
+    star = refresh_star(spark, source_dir, store, fingerprint=snapshot_fingerprint(spark, source_dir))
+    forget_published(store)
     return fact_columns(star.fact_sales)
 
 

@@ -24,15 +24,11 @@ from salesmart.operators.typed import (
     type_orders,
 )
 from salesmart.schemas import LINE_KEY, STAGED_LINE_COLUMNS
-from salesmart.sources.extracts import Extracts
+from salesmart.sources.extracts import Extracts, MissingColumnsError
 
 COST_RATIO = 0.58
 
 
-class MissingColumnsError(ValueError):
-    """Raised once, naming every required column that is absent."""
-
-
 def require_columns(df: DataFrame, required: list[str]) -> None:
     """Fail naming all required columns that ``df`` lacks; extra columns pass."""
     missing = [c for c in required if c not in df.columns]

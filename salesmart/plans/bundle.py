@@ -25,13 +25,14 @@ class ReportBundle:
     """The reports of one dashboard request; empty when the selection has no rows."""
 
     reports: dict[str, DataFrame]
+    empty: DataFrame
 
     def as_rows(self) -> DataFrame:
-        """All reports as (report, row) pairs, each row rendered as JSON."""
-        out = None
+        """All reports as (report, row) pairs, each row rendered as JSON; no rows for an empty selection."""
+        out = self.empty
         for name, df in self.reports.items():
             rows = df.select(F.lit(name).alias("report"), F.to_json(F.struct(*df.columns)).alias("row"))
-            out = rows if out is None else out.unionByName(rows)
+            out = out.unionByName(rows)
         return out
 
 
@@ -49,8 +50,9 @@ def report_bundle(
         ensure_checkpoint_dir(star.fact_sales.sparkSession)
         fact = sliced_fact(star, slicers).checkpoint(eager=True)
     sliced = Star(star.dim_customer, star.dim_product, star.dim_date, fact, star.version, star.sizes)
+    empty = fact.sparkSession.createDataFrame([], "report string, row string")
     if fact.isEmpty():
-        return ReportBundle({})
+        return ReportBundle({}, empty)
     return ReportBundle(
         {
             "kpis": reports.kpis(sliced),
@@ -65,5 +67,6 @@ def report_bundle(
             "plant_mix": reports.revenue_mix(sliced, "plant"),
             "shipping_performance": reports.shipping_performance(sliced),
             "details": reports.order_details(sliced),
-        }
+        },
+        empty,
     )

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.utils import AnalysisException
 
 from salesmart.operators.cleaning import clean_order_lines, rejected_lines
 from salesmart.operators.dimensions import (
@@ -33,7 +34,7 @@ STAR_TABLES = ["dim_customer", "dim_product", "dim_date", "fact_sales"]
 
 # Part of every snapshot fingerprint: raise it whenever the build logic
 # changes, so stars built by an earlier release are not reused.
-BUILD_REVISION = "4"
+BUILD_REVISION = "5"
 
 
 @dataclass(frozen=True)
@@ -68,21 +69,16 @@ def with_order_year(fact: DataFrame) -> DataFrame:
 def snapshot_fingerprint(spark: SparkSession, source_dir: str) -> str:
     """A digest of the files of an export snapshot: their paths, sizes and modification times.
 
-    One job over the file metadata of the four extracts, reading no data
-    columns.  Used to reuse a star already built from the same files.
+    One job over the file listing, with one row for each file and no content
+    read.  Used to reuse a star already built from the same files.
     """
     parts = None
     for name in EXTRACT_SCHEMAS:
         files = (
-            spark.read.schema(EXTRACT_SCHEMAS[name])
-            .parquet(extract_path(source_dir, name))
-            .select(
-                F.lit(name).alias("extract"),
-                F.col("_metadata.file_path").alias("path"),
-                F.col("_metadata.file_size").alias("size"),
-                F.col("_metadata.file_modification_time").cast("string").alias("mtime"),
-            )
-            .distinct()
+            spark.read.format("binaryFile")
+            .option("recursiveFileLookup", True)
+            .load(extract_path(source_dir, name))
+            .select(F.lit(name).alias("extract"), "path", F.col("length").alias("size"), F.unix_micros("modificationTime").alias("mtime"))
         )
         parts = files if parts is None else parts.unionByName(files)
     rows = (
@@ -179,7 +175,11 @@ def star_for_source(
 ) -> Star:
     """The published star of an export snapshot, built only if it does not exist yet."""
     store = source_store(spark, "warehouse", source_dir)
-    fingerprint = snapshot_fingerprint(spark, source_dir)
+    try:
+        fingerprint = snapshot_fingerprint(spark, source_dir)
+    except AnalysisException:
+        read_extracts(spark, source_dir)  # names every extract that is missing
+        raise
     known = (id(spark), store.root, fingerprint, customer_join)
     if known in _PUBLISHED:
         return _PUBLISHED[known]
@@ -212,10 +212,16 @@ def published_table(spark: SparkSession, source_dir: str, name: str) -> DataFram
 
 
 # Stars already looked up in this process, by session, store, snapshot and mode.
-# A changed snapshot has another fingerprint, so an entry is never stale.
+# A changed snapshot has another fingerprint; a refresh removes the entries of its store.
 _PUBLISHED: dict[tuple, Star] = {}
 
 
+def forget_published(store: TableStore) -> None:
+    """Look stars of this store up anew, after another version has been published."""
+    for known in [k for k in _PUBLISHED if k[1] == store.root]:
+        del _PUBLISHED[known]
+
+
 def fact_columns(fact: DataFrame) -> DataFrame:
     """The fact's published columns, without its storage partition column."""
     return fact.select(*FACT_COLUMNS)

@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.money import exact_partial, fallback_partial, finish_exact
+from salesmart.functions.money import finish_exact, fraction_partial, whole_partial
 from salesmart.operators.joins import DEFAULT_POLICY, JoinPolicy, sized_join
 from salesmart.plans.star import Star
 from salesmart.schemas import CUSTOMER_MEMBER, DIM_DATE, FACT_COLUMNS, FACT_PARTITION, PRODUCT_MEMBER
@@ -168,7 +168,7 @@ def rollup(
 
     aggs = [F.count(F.lit(1)).alias("_lines")]
     for s in sums:
-        aggs += [exact_partial(s).alias(f"_p_{s}"), fallback_partial(s).alias(f"_f_{s}")]
+        aggs += [whole_partial(s).alias(f"_p_{s}"), fraction_partial(s).alias(f"_f_{s}")]
     if shipping:
         aggs += [F.sum("shipping_days").cast("long").alias("_sd_sum"), F.count("shipping_days").alias("_sd_n")]
     fact = sliced_fact(star, slicers, policy)

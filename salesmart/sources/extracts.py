@@ -1,7 +1,7 @@
 """Reading the four ERP extracts.
 
 An extract lives at ``<source_dir>/<name>.parquet`` (a file or a folder of
-parts).  Landed CSV folders, as written by :mod:`salesmart.sources.landing`,
+parts).  Landed CSV folders, as written by :mod:`salesmart.sources.csv_io`,
 can be read back with :func:`read_landed_extracts`.
 """
 
@@ -48,45 +48,41 @@ class MissingExtractsError(FileNotFoundError):
     """Raised once, naming every extract that could not be found."""
 
 
-def extract_path(source_dir: str, name: str) -> str:
-    return f"{source_dir.rstrip('/')}/{name}.parquet"
-
-
-# Extracts large enough that their typing should use the whole cluster.
-LINE_EXTRACTS = ("erp_orders", "erp_fulfillment")
-
+class MissingColumnsError(ValueError):
+    """Raised once, naming every required column that the input lacks."""
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
 
-    An export written as one large row group is read by a single task, and
-    the per-row typing after it would run in that task alone.  A scan that
-    already has enough splits, as any large input has, is left as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def extract_path(source_dir: str, name: str) -> str:
+    return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_extract(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one extract with its fixed schema."""
-    df = spark.read.schema(EXTRACT_SCHEMAS[name]).parquet(extract_path(source_dir, name))
-    return spread(df) if name in LINE_EXTRACTS else df
+    return spark.read.schema(EXTRACT_SCHEMAS[name]).parquet(extract_path(source_dir, name))
+
+
+def absent_columns(spark: SparkSession, source_dir: str, name: str) -> list[str]:
+    """Columns of the fixed schema that the stored files of an extract lack."""
+    stored = {c.lower() for c in spark.read.parquet(extract_path(source_dir, name)).columns}
+    return [c for c in EXTRACT_SCHEMAS[name].fieldNames() if c.lower() not in stored]
 
 
 def read_extracts(spark: SparkSession, source_dir: str, names: list[str] | None = None) -> Extracts:
     """Read the extracts with their fixed schemas.
 
     Every path is resolved before any data is read; when some are missing one
-    :class:`MissingExtractsError` names all of them.
+    :class:`MissingExtractsError` names all of them.  Files that lack required
+    columns raise a :class:`MissingColumnsError` that names every one of them;
+    further columns are ignored.
     """
     wanted = names or list(EXTRACT_SCHEMAS)
     frames: dict[str, DataFrame] = {}
     missing: list[str] = []
+    absent: list[str] = []
     for name in wanted:
         try:
             frames[name] = read_extract(spark, source_dir, name)
+            absent += [f"{name}.{column}" for column in absent_columns(spark, source_dir, name)]
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
                 missing.append(extract_path(source_dir, name))
@@ -94,6 +90,8 @@ def read_extracts(spark: SparkSession, source_dir: str, names: list[str] | None
                 raise
     if missing:
         raise MissingExtractsError(f"Missing staging extracts: {missing}")
+    if absent:
+        raise MissingColumnsError(f"The extracts lack required columns: {', '.join(absent)}")
     empty = {name: spark.createDataFrame([], schema) for name, schema in EXTRACT_SCHEMAS.items()}
     empty.update(frames)
     return Extracts(

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import utc_hour_start
-from salesmart.functions.money import exact_partial, fallback_partial
+from salesmart.functions.money import fraction_partial, whole_partial
 from salesmart.operators.cleaning import clean_lines, first_failed_rule, with_measures
 from salesmart.operators.joins import DEFAULT_POLICY, JoinPolicy, sized_join
 from salesmart.operators.quality import late_rows
@@ -153,8 +153,7 @@ def ingest_batch(
         totals = (
             clean_now.join(dates, "order_date", "left_semi")
             .groupBy("order_date")
-            .agg(F.count(F.lit(1)).alias("lines"), exact_partial("amount").alias("_p"), fallback_partial("amount").alias("_f"))
-            .select("order_date", "lines", F.col("_p").alias("amount_exact"), F.col("_f").alias("amount_double"))
+            .agg(F.count(F.lit(1)).alias("lines"), whole_partial("amount").alias("amount_whole"), fraction_partial("amount").alias("amount_fraction"))
         )
         if previous is not None:
             totals = _replace_keys(store.read("daily_revenue", previous), dates, totals, ["order_date"])
@@ -185,7 +184,7 @@ def stream_daily_revenue(spark: SparkSession, source_dir: str, max_files_per_tri
     """Running revenue per order date, kept current as order exports stream in."""
     store = _ingest(spark, source_dir, "stream-daily", True, max_files_per_trigger)
     totals = store.read("daily_revenue", BatchLog(store).latest())
-    amount = F.coalesce(F.col("amount_exact").cast("double"), F.col("amount_double"), F.lit(0.0))
+    amount = F.coalesce(F.col("amount_whole").cast("double") + F.col("amount_fraction").cast("double"), F.lit(0.0))
     return totals.select("order_date", F.col("lines").cast("long"), amount.alias("amount"))
 
 
@@ -252,8 +251,7 @@ def match_rows(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     cond = (
         (F.col("o.sales_document") == F.col("f.sales_document"))
         & (F.col("o.sales_document_item") == F.col("f.sales_document_item"))
-        & (F.col("f.extracted_at") >= F.col("o.extracted_at") - F.expr("INTERVAL 1 HOUR"))
-        & (F.col("f.extracted_at") <= F.col("o.extracted_at") + F.expr("INTERVAL 30 DAYS"))
+        & F.expr("unix_micros(f.extracted_at) - unix_micros(o.extracted_at) BETWEEN -3600000000 AND 30 * 86400000000")
     )
     return o.join(f, cond, "left").select(
         F.col("o.sales_document").alias("sales_document"),

@@ -11,7 +11,7 @@ from salesmart.plans import reports
 from salesmart.plans.star import star_for_source
 from salesmart.reference_sql import compose
 
-COMBINATIONS = list(itertools.product(reports.METRICS.values(), reports.DIMENSIONS.values()))
+COMBINATIONS = list(itertools.product(reports.METRICS, reports.DIMENSIONS))
 
 
 @pytest.fixture(scope="module")

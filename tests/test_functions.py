@@ -68,3 +68,9 @@ def test_time_arithmetic_is_utc(spark):
     row = df.select(utc_date("ts"), utc_hour_start("ts").cast("string"), lag_days("d", "ts")).first()
     assert row[0] == dt.date(2024, 3, 1)
     assert row[2] == 5
+
+
+def test_exact_sum_of_very_large_values_does_not_depend_on_partitions(spark):
+    data = [(1e22,), (0.25,), (3e21,), (0.5,), (-1e22,)] * 3
+    totals = {spark.createDataFrame(data, "x double").repartition(n).agg(exact_sum("x")).first()[0] for n in (1, 2, 7)}
+    assert totals == {9e21}
