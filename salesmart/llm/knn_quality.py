@@ -57,8 +57,8 @@ class NeighbourModel:
         for start in range(0, len(histograms), block):
             cosine = self.project(histograms[start : start + block]) @ self.vectors.T
             near = np.argpartition(-cosine, min(self.neighbours, cosine.shape[1]) - 1, axis=1)[:, : self.neighbours]
-            weight = np.exp(self.sharpness * (np.take_along_axis(cosine, near, 1) - 1))
-            out.append((weight * self.labels[near]).sum(1) / weight.sum(1))
+            weight = np.exp(self.sharpness * (np.take_along_axis(cosine, near, 1).astype(float) - 1))
+            out.append(np.clip((weight * self.labels[near]).sum(1) / weight.sum(1), 0, 1))
         return np.concatenate(out) if out else np.empty(0)
 
 

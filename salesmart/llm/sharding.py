@@ -78,8 +78,8 @@ def write_shards(
     written = store.read("shards", version)
     earlier = Window.partitionBy(shard).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     sizes = written.groupBy(shard, bucket).count()
-    starts = sizes.select(F.col(bucket), F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start"))
-    slot = fresh_name(docs, "slot")
+    slot, start = fresh_name(docs, "slot"), fresh_name(docs, "start")
+    starts = sizes.select(F.col(bucket), F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias(start))
     return written.join(starts, bucket).select(
-        *[F.col(f"`{c}`") for c in docs.columns], F.col(shard), (F.col("_start") + F.col(place)).cast("long").alias(slot)
+        *[F.col(f"`{c}`") for c in docs.columns], F.col(shard), (F.col(start) + F.col(place)).cast("long").alias(slot)
     )
