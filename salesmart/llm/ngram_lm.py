@@ -188,7 +188,8 @@ def _build(counts: DataFrame, group_bits: int, part_entries: int, build) -> list
             yield pa.record_batch([pa.array(keys[:1]), pa.array([keys.size]), pa.array([data], pa.binary())], names=["first", "size", "data"])
 
     order = F.shiftright("key", group_bits)
-    placed = counts.repartitionByRange(max(1, -(-counts.count() // part_entries)), order).sortWithinPartitions("key")
+    number = max(1, -(-counts.count() // part_entries))
+    placed = counts.repartitionByRange(order).coalesce(number).sortWithinPartitions("key")
     parts = stored(placed.mapInArrow(run, "first long, size long, data binary"))
     shared, before = [], 0
     for first, size in sorted((r["first"], r["size"]) for r in parts.select("first", "size").collect()):
