@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.common import fresh_name
+from salesmart.operators.joins import sized_join
 from salesmart.sources.storage import TableStore, new_version
 
 # Bytes counted for a record besides its text.
@@ -75,11 +76,11 @@ def write_shards(
     version = new_version()
     store.write("shards", shuffled.sortWithinPartitions(shard, bucket, place), version, partition_by=[shard])
     store.commit(version, ["shards"])
-    written = store.read("shards", version)
+    written = store.read("shards", version, shuffled.schema)
     earlier = Window.partitionBy(shard).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     sizes = written.groupBy(shard, bucket).count()
     slot, start = fresh_name(docs, "slot"), fresh_name(docs, "start")
     starts = sizes.select(F.col(bucket), F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias(start))
-    return written.join(starts, bucket).select(
+    return sized_join(written, starts, [bucket], "inner").select(
         *[F.col(f"`{c}`") for c in docs.columns], F.col(shard), (F.col(start) + F.col(place)).cast("long").alias(slot)
     )
