@@ -1,11 +1,12 @@
-"""Line dedup: remove passages of several lines that repeat across a corpus.
-
-Each text is cut into chunks of lines.  A chunk begins where the rolling hash
-over two neighbouring line hashes is smaller than the ones before and after
-it.  That depends on nearby lines only, so a passage is cut alike wherever it
-stands, and no chunk has fewer than two lines unless the text has.  Chunks
-that repeat anywhere are compared byte by byte; the first occurrence stays
-and the others are removed.  Everything runs as built-in column functions.
+"""Line dedup: remove passages that repeat across a corpus.
+
+From every line a chunk runs on until it has enough words to be a passage, and
+from every line another one runs back.  Where a chunk begins and ends thus
+depends on its own lines only, so a passage is cut alike wherever it stands,
+and its chunks cover it to the line.  A rolling hash over the line hashes
+names each chunk; chunks that several documents hold are compared byte by
+byte.  The first document keeps them and the others lose them.  Everything
+runs as built-in column functions.
 """
 
 from __future__ import annotations
@@ -17,49 +18,90 @@ from salesmart.llm.common import fresh_name, stored
 from salesmart.operators.joins import sized_join
 
 
-def with_chunks(texts: DataFrame) -> DataFrame:
-    """``texts`` with ``chunks``: for each run of lines its number ``k``, ``n_lines`` and ``body``."""
-    lined = texts.withColumn("lines", F.split("text", "\n", -1))
-    hashed = lined.withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
-    rolled = hashed.withColumn(
-        "rolling", F.zip_with("hashes", F.expr("slice(hashes, 2, size(hashes))"), lambda a, b: F.xxhash64(a, b))
+def _reach(window: str, min_words: int) -> str:
+    """SQL for how many of the line lengths in ``window`` add up to over ``min_words``; NULL if all do not."""
+    return f"""
+        aggregate({window}, named_struct('n', 0, 'words', 0),
+            (s, w) -> if(s.words > {min_words}, s, named_struct('n', s.n + 1, 'words', s.words + w)),
+            s -> if(s.words > {min_words}, s.n, null))
+    """
+
+
+def line_chunks(texts: DataFrame, min_words: int, *, with_body: bool = False) -> DataFrame:
+    """One row per chunk: ``id``, ``text_key``, ``first`` and ``last`` line (from 0), ``digest``.
+
+    Lines without a word are passed over.
+    """
+    lined = (
+        texts.withColumn("split", F.split("text", "\n", -1))
+        .withColumn("at", F.expr(r"filter(sequence(0, size(split) - 1), i -> split[i] rlike '[^ \\t-\\r]')"))
+        .withColumn("lines", F.transform("at", lambda i: F.col("split")[i]))
+        .withColumns(
+            {
+                "hashes": F.transform("lines", lambda line: F.xxhash64(line)),
+                "n_words": F.expr(r"transform(lines, l -> size(array_remove(split(l, '[ \\t-\\r]+'), '')))"),
+            }
+        )
     )
-    least = F.expr("""
-        filter(sequence(3, greatest(size(lines) - 1, 3)), i -> i < size(lines)
-            and rolling[i - 1] < rolling[i - 2] and rolling[i - 1] < rolling[i])
-    """)
-    starts = rolled.withColumn("starts", F.concat(F.array(F.lit(1)), least))
-    return starts.withColumn(
-        "chunks",
-        F.expr("""
-            transform(starts, (a, k) -> named_struct(
-                'k', k,
-                'n_lines', coalesce(get(starts, k + 1), size(lines) + 1) - a,
-                'body', array_join(slice(lines, a, coalesce(get(starts, k + 1), size(lines) + 1) - a), '\n')))
-        """),
-    ).drop("lines", "hashes", "rolling", "starts")
-
-
-def _several_lines(chunked: DataFrame) -> DataFrame:
-    """One row per chunk of two lines or more that has a word."""
-    # The outer form keeps Spark from testing the array's size in a filter that would build it anew per line.
-    rows = chunked.select("id", "text_key", F.explode_outer("chunks").alias("c"))
-    return rows.where("c.n_lines > 1 and c.body rlike '[^ \\\\t-\\\\r]'").select(
-        "id", "text_key", "c.k", F.xxhash64("c.body").alias("digest"), "c.body"
+    # Every line has a word, so a chunk has at most min_words + 1 lines; most need only a few.
+    few, most = (
+        (_reach(f"slice(n_words, k + 1, {n})", min_words), _reach(f"reverse(slice(n_words, greatest(k + 2 - {n}, 1), least(k + 1, {n})))", min_words))
+        for n in (8, max(8, min_words + 1))
     )
+    ranges = F.expr(f"""
+        filter(array_distinct(concat(
+            transform(n_words, (w, k) -> named_struct('a', k, 'b', k - 1 + coalesce({few[0]}, {most[0]}))),
+            transform(n_words, (w, k) -> named_struct('a', k + 1 - coalesce({few[1]}, {most[1]}), 'b', k)))),
+            r -> r.a is not null and r.b is not null)
+    """)
+    body = ", 'body', array_join(slice(lines, r.a + 1, r.b - r.a + 1), '\\n')" if with_body else ""
+    chunks = F.expr(f"""
+        transform(ranges, r -> named_struct(
+            'first', at[r.a], 'last', at[r.b], 'digest', xxhash64(slice(hashes, r.a + 1, r.b - r.a + 1)){body}))
+    """)
+    # The outer form keeps Spark from testing the array's size in a filter that would build it anew.
+    rows = lined.withColumn("ranges", ranges).select("id", "text_key", F.explode_outer(chunks).alias("c"))
+    return rows.where("c is not null").select("id", "text_key", "c.*")
 
 
-def repeated_chunks(texts: DataFrame) -> DataFrame:
-    """``(id, text_key, removed)``: the chunk numbers to remove from each text that has any."""
-    chunks = _several_lines(with_chunks(texts))
-    places = stored(chunks.select("digest", F.struct("id", "text_key", "k").alias("place")))
-    repeated = places.groupBy("digest").agg(F.count("*").alias("n"), F.min("place").alias("first")).where("n > 1")
-    repeated = stored(repeated.select("digest", "first"))
-    bodies = sized_join(chunks.select("digest", "body"), repeated.select("digest"), ["digest"], "inner", skew_column=None)
+def repeated_chunks(texts: DataFrame, min_words: int) -> DataFrame:
+    """``(id, text_key, repeats)``: the line ranges of each text that an earlier document holds too."""
+    chunks = stored(line_chunks(texts, min_words).select("digest", F.struct("id", "text_key").alias("doc"), "first", "last"))
+    shared = chunks.groupBy("digest").agg(F.min("doc").alias("earliest"), F.max("doc").alias("latest"))
+    shared = stored(shared.where("earliest != latest").select("digest", "earliest"))
+    bodies = sized_join(
+        line_chunks(texts, min_words, with_body=True).select("id", "first", "digest", "body"),
+        shared.select("digest"),
+        ["digest"],
+        "inner",
+        skew_column="digest",
+        skew_probe=chunks,
+        spread_by=["id", "first"],
+    )
     compared = bodies.groupBy("digest").agg(F.min("body").alias("low"), F.max("body").alias("high"))
-    equal = stored(compared.where("low = high").select("digest").join(repeated, "digest"))
-    later = sized_join(places, equal, ["digest"], "inner").where("place != first")
-    return stored(later.groupBy("place.id", "place.text_key").agg(F.collect_set("place.k").alias("removed")))
+    equal = stored(compared.where("low = high").select("digest").join(shared, "digest"))
+    later = sized_join(chunks, equal, ["digest"], "inner", skew_column="digest").where("doc != earliest")
+    ranges = F.collect_set(F.struct("first", "last")).alias("repeats")
+    return stored(later.groupBy("doc.id", "doc.text_key").agg(ranges))
+
+
+def _without_repeats(texts: DataFrame) -> DataFrame:
+    """``texts`` without the lines in ``repeats``; ``n_cut`` counts the passages cut out."""
+    covered = F.expr("array_sort(array_distinct(flatten(transform(repeats, r -> sequence(r.first, r.last)))))")
+    runs = F.expr("""
+        zip_with(
+            filter(covered, (x, i) -> coalesce(get(covered, i - 1) < x - 1, true)),
+            filter(covered, (x, i) -> coalesce(get(covered, i + 1) > x + 1, true)),
+            (a, b) -> named_struct('first', a, 'last', b))
+    """)
+    # What stays lies before, between and after the runs.
+    kept = F.expr(r"""
+        array_join(flatten(transform(sequence(0, size(runs)), k -> slice(lines,
+            coalesce(get(runs, k - 1).last, -1) + 2,
+            coalesce(get(runs, k).first, size(lines)) - coalesce(get(runs, k - 1).last, -1) - 1))), '\n')
+    """)
+    lined = texts.withColumns({"lines": F.split("text", "\n", -1), "covered": covered}).withColumn("runs", runs)
+    return lined.withColumn("text", kept).withColumn("n_cut", F.size("runs").cast("long"))
 
 
 def remove_repeated_lines(
@@ -69,35 +111,38 @@ def remove_repeated_lines(
     text_col: str = "text",
     length_col: str | None = "n_chars",
     removed_col: str | None = None,
+    min_words: int = 50,
 ) -> DataFrame:
-    """``docs`` with repeated chunks of lines removed from the text.
+    """``docs`` without the passages of over ``min_words`` words that an earlier document holds.
 
-    The occurrence in the smallest id stays.  All rows and columns are kept;
-    a text that repeats others entirely becomes empty.  ``length_col``, if the
-    table has it, is set to the new number of characters of changed texts, and
-    ``removed_col`` names an output column for the number of chunks removed.
+    The document with the smallest id keeps a passage, so every line that is
+    removed still stands somewhere.  All rows and columns are kept; a text that
+    repeats others entirely becomes empty.  ``length_col``, if the table has
+    it, is set to the new number of characters of changed texts, and
+    ``removed_col`` names an output column for the number of passages removed.
 
     NULL texts stay NULL.  Rows with the same id and the same text count as
-    one document and are treated alike.  Chunks without a word are left alone,
-    as are different chunks that happen to share a hash.
+    one document and are treated alike.  Left alone are shorter repeats, such
+    as licence lines, repeats inside one document, and different passages that
+    happen to share a hash.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
-    removed = repeated_chunks(texts.where(F.col("text").isNotNull()))
+    repeats = repeated_chunks(texts.where(F.col("text").isNotNull()), min_words)
     row = docs.select(
         F.col(id_col).alias("id"),
         F.xxhash64(text_col).alias("text_key"),
         F.col(text_col).alias("text"),
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
     )
-    joined = sized_join(row, removed, ["id", "text_key"], null_safe=True)
-    changed = with_chunks(joined.where("removed is not null")).withColumn(
-        "text", F.expr("array_join(transform(filter(chunks, c -> not array_contains(removed, c.k)), c -> c.body), '\n')")
+    joined = sized_join(row, repeats, ["id", "text_key"], null_safe=True)
+    changed = _without_repeats(joined.where("repeats is not null"))
+    both = joined.where("repeats is null").select("row", "text", F.lit(0).cast("long").alias("n_cut")).union(
+        changed.select("row", "text", "n_cut")
     )
-    both = joined.where("removed is null").union(changed.select(*joined.columns))
     values = {text_col: F.col("text")}
     if length_col in docs.columns:
-        values[length_col] = F.when(F.col("removed").isNull(), F.col(f"row.`{length_col}`")).otherwise(F.length("text"))
+        values[length_col] = F.when(F.col("n_cut") == 0, F.col(f"row.`{length_col}`")).otherwise(F.length("text"))
     columns = [values.get(c, F.col(f"row.`{c}`")).cast(docs.schema[c].dataType).alias(c) for c in docs.columns]
     if removed_col:
-        columns.append(F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias(fresh_name(docs, removed_col)))
+        columns.append(F.col("n_cut").alias(fresh_name(docs, removed_col)))
     return both.select(*columns)

@@ -121,16 +121,37 @@ def test_links_connect_dense_groups_however_buckets_are_split(spark, split_rows)
     assert groups(map(tuple, links)) == groups(near)
 
 
+def without_repeats(texts: dict[int, str | None]) -> dict[int, str | None]:
+    """Texts without runs of lines of over 50 words that also stand in a text of a smaller id, blank lines aside."""
+    worded = {k: [(i, line) for i, line in enumerate((t or "").split("\n")) if line.split()] for k, t in texts.items()}
+    result = {}
+    for k, text in texts.items():
+        gone = set()
+        for other in (worded[j] for j in texts if j < k):
+            for a in range(len(worded[k])):
+                for b in range(len(other)):
+                    n = 0
+                    while a + n < len(worded[k]) and b + n < len(other) and worded[k][a + n][1] == other[b + n][1]:
+                        n += 1
+                    if sum(len(line.split()) for _, line in worded[k][a : a + n]) > 50:
+                        gone |= set(range(worded[k][a][0], worded[k][a + n - 1][0] + 1))
+        result[k] = text and "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
+    return result
+
+
 def test_repeated_passages_are_removed_once_and_nothing_else(spark, nothing):
-    passage = prose(50, 160)
-    texts = [prose(k, 40) + "\n" + passage + "\n" + prose(90 + k, 40) for k in range(4)] + [prose(7, 200), None, "", "\n\n\n\n"]
-    docs = spark.createDataFrame([(k, t, len(t or ""), 1) for k, t in enumerate(texts)], "doc_id long, text string, n_chars int, k int")
-    result = line_dedup.remove_repeated_lines(docs, removed_col="k").orderBy("doc_id").collect()
-    assert result[0].asDict() | {"_k": 0} == {"doc_id": 0, "text": texts[0], "n_chars": len(texts[0]), "k": 1, "_k": 0}
-    assert [r.text for r in result[4:]] == texts[4:]
-    for row in result[1:4]:
-        gone = Counter(texts[row.doc_id].split("\n")) - Counter(row.text.split("\n"))
-        assert len(gone) >= 10 and set(gone) <= set(passage.split("\n")) and row.n_chars == len(row.text) and row._k > 0
+    passage, short, line = prose(50, 160), prose(51, 48), prose(52, 60, 60)
+    around = [passage, passage, passage.replace("\n", "\n\n"), short, short, line, line, passage + "\n" + short, f"{short}\n{short}"]
+    texts = [f"{prose(k, 40)}\n{part}\n{prose(90 + k, 40)}" for k, part in enumerate(around)]
+    texts += [texts[0], prose(7, 200), None, "", "\n\n\n\n", "\n\n\n\n", f"{line}\n{line}"]
+    rows = [(k, t, len(t or ""), 1) for k, t in enumerate(texts)]
+    docs = spark.createDataFrame([*rows, rows[1], rows[10]], "doc_id long, text string, n_chars int, k int")
+    result = line_dedup.remove_repeated_lines(docs, removed_col="k").collect()
+    expected = without_repeats(dict(enumerate(texts)))
+    assert sorted((r.doc_id, r.text or "", r.n_chars) for r in result) == sorted(
+        (k, expected[k] or "", len(expected[k] or "")) for k in [*expected, 1, 10]
+    )
+    assert {r.doc_id for r in result if r._k} == {k for k, t in enumerate(texts) if expected[k] != t} == {1, 2, 6, 7, 9, 15}
     assert line_dedup.remove_repeated_lines(nothing).count() == 0
 
 
