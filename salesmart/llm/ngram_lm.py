@@ -41,6 +41,11 @@ def restored(code: np.ndarray) -> np.ndarray:
     return 10.0 ** (-code.astype(np.float64) / STEPS)
 
 
+def narrow(n: np.ndarray) -> np.ndarray:
+    """Counts in the smallest type that holds them all."""
+    return n.astype(np.min_scalar_type(n.max(initial=0)))
+
+
 @dataclass(frozen=True)
 class Part:
     """A run of contexts of one trie level with the words that follow them."""
@@ -51,7 +56,7 @@ class Part:
     words: EliasFano
     probabilities: np.ndarray
     backoffs: np.ndarray
-    counts: np.ndarray
+    counts: np.ndarray  # none in the last level, which no sequence extends
 
     def find(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
         contexts, which = np.unique(context, return_inverse=True)
@@ -175,22 +180,25 @@ def _count_sequences(model: Model):
 
 
 def _build(counts: DataFrame, group_bits: int, part_entries: int, build) -> list[Broadcast]:
-    """Sort counted keys into parts, build each in a task of its own, and share them one by one.
+    """Cut counted keys into ascending parts, build each in a task of its own, and share them one by one.
 
     Keys that agree but for their last ``group_bits`` bits stay in one part.
     """
 
-    def run(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [(b.column("key").to_numpy(), b.column("n").to_numpy()) for b in stream if b.num_rows]
-        if held:
-            keys, n = (np.concatenate(column) for column in zip(*held, strict=True))
-            data = pickle.dumps(build(keys, n))
-            yield pa.record_batch([pa.array(keys[:1]), pa.array([keys.size]), pa.array([data], pa.binary())], names=["first", "size", "data"])
-
-    order = F.shiftright("key", group_bits)
-    number = max(1, -(-counts.count() // part_entries))
-    placed = counts.repartitionByRange(order).coalesce(number).sortWithinPartitions("key")
-    parts = stored(placed.mapInArrow(run, "first long, size long, data binary"))
+    def run(part: pa.Table) -> pa.Table:
+        keys, n = (part.column(name).to_numpy() for name in ("key", "n"))
+        ascending = np.argsort(keys)
+        keys, n = keys[ascending], n[ascending]
+        data = pickle.dumps(build(keys, n))
+        return pa.table({"first": keys[:1], "size": [keys.size], "data": pa.array([data], pa.binary())})
+
+    order, number = F.shiftright("key", group_bits), -(-counts.count() // part_entries)
+    cuts = [k / number for k in range(1, number)]
+    cuts = counts.agg(F.percentile_approx(order, cuts)).first()[0] if cuts else []
+    # Parts have to follow one another, so they are named by the cuts below them and not left to the partitioning.
+    part = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut < order)) if cuts else F.lit(0)
+    placed = counts.select("key", "n", part.alias("part")).groupBy("part")
+    parts = stored(placed.applyInArrow(run, "first long, size long, data binary"))
     shared, before = [], 0
     for first, size in sorted((r["first"], r["size"]) for r in parts.select("first", "size").collect()):
         part = pickle.loads(parts.where(F.col("first") == first).select("data").first()["data"])
@@ -206,7 +214,7 @@ def train(
     text_col: str = "text",
     order: int = 2,
     min_count: int = 2,
-    part_entries: int = 4_000_000,
+    part_entries: int = 2_000_000,
 ) -> Model:
     """Learn from all texts: every word, and the sequences of up to ``order`` words seen ``min_count`` times.
 
@@ -218,7 +226,7 @@ def train(
     source = texts.select(F.col(text_col).cast("binary").alias("text"))
     words = stored(source.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model = Model(totals[0], totals[1], _build(words, 0, part_entries, lambda keys, n: (EliasFano.of(keys), n)), [])
+    model = Model(totals[0], totals[1], _build(words, 0, part_entries, lambda keys, n: (EliasFano.of(keys), narrow(n))), [])
     for level in range(order - 1 if totals[0] else 0):
         counts = source.mapInArrow(_count_sequences(model), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
         kept = stored(counts.where(F.col("n") >= min_count))
@@ -233,7 +241,7 @@ def train(
             share = quantised((n - DISCOUNT) / model.counts(level, context))
             left = 1 - np.bincount(context - first, restored(share), size)
             backoffs = np.where(np.diff(pointers) > 0, np.maximum(quantised(left), 1), 0).astype(np.uint16)
-            return Part(first, 0, EliasFano.of(pointers), EliasFano.of(base[context - first] + word), share, backoffs, n)
+            return Part(first, 0, EliasFano.of(pointers), EliasFano.of(base[context - first] + word), share, backoffs, narrow(n if level < order - 2 else n[:0]))
 
         model.levels.append(_build(kept, 32, part_entries, build))
     return model

@@ -230,6 +230,8 @@ def test_language_model_equals_the_formula_and_sums_to_one(spark, docs, nothing)
     assert sum(p("a", w) for w in [*counts, "unknown"]) == pytest.approx(1)
     assert ngram_lm.score(docs, ngram_lm.train(docs, order=3)).count() == len(TEXTS) + 1
     assert ngram_lm.score(docs, ngram_lm.train(nothing)).count() == len(TEXTS) + 1
+    whole, parts = (ngram_lm.score(docs, ngram_lm.train(docs, part_entries=n)).orderBy("doc_id").toPandas() for n in (10**6, 40))
+    assert whole.equals(parts)
 
 
 def test_neighbours_recognise_held_out_junk(spark, docs, nothing):
