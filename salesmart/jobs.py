@@ -32,9 +32,10 @@ from salesmart.operators.typed import (
     type_orders,
 )
 from salesmart.plans import incremental, reports
+from salesmart.plans.bundle import chart_rows, report_bundle, sliced_star
 from salesmart.plans.star import fact_columns, forget_published, published_table, refresh_star, snapshot_fingerprint, source_store, star_for_source
 from salesmart.plans.validation import validate_star
-from salesmart.plans.view import Slicers, sales_view as _sales_view
+from salesmart.plans.view import NO_SLICERS, Slicers, sales_view as _sales_view
 from salesmart.schemas import LINE_KEY, ORDERS
 from salesmart.sources.csv_io import write_csv_tables
 from salesmart.sources.extracts import read_extracts
@@ -242,9 +243,9 @@ def star_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- Reports -------------------------------------------------------------------
 
 
-def sales_view(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_view(spark: SparkSession, source_dir: str, slicers: Slicers = NO_SLICERS) -> DataFrame:
     """Each fact row with its customer, product and date attributes."""
-    return _sales_view(_star(spark, source_dir))
+    return _sales_view(_star(spark, source_dir), slicers)
 
 
 def slicer_options(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -268,10 +269,15 @@ def kpis_customer_only(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def metric_breakdown(
-    spark: SparkSession, source_dir: str, metric: str = "amount", dimension: str = "product_category", n: int = 10
+    spark: SparkSession,
+    source_dir: str,
+    metric: str = "amount",
+    dimension: str = "product_category",
+    n: int = 10,
+    slicers: Slicers = NO_SLICERS,
 ) -> DataFrame:
     """Top n values of one dimension by the sum of one metric (default revenue by category, top 10)."""
-    return reports.metric_breakdown(_star(spark, source_dir), metric, dimension, n)
+    return reports.metric_breakdown(_star(spark, source_dir), metric, dimension, n, slicers=slicers)
 
 
 def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -279,70 +285,79 @@ def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.metric_breakdown(_star(spark, source_dir))
 
 
-def top_materials(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+def top_materials(spark: SparkSession, source_dir: str, n: int = 10, slicers: Slicers = NO_SLICERS) -> DataFrame:
     """Top n materials by revenue, grouped by description and brand."""
-    return reports.top_materials(_star(spark, source_dir), n)
+    return reports.top_materials(_star(spark, source_dir), n, slicers=slicers)
 
 
-def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_revenue(spark: SparkSession, source_dir: str, slicers: Slicers = NO_SLICERS) -> DataFrame:
     """Revenue per month in chronological order, labelled like 'Jan 2023'."""
-    return reports.monthly_trend(_star(spark, source_dir), "amount")
+    return reports.monthly_trend(_star(spark, source_dir), "amount", slicers=slicers)
 
 
-def monthly_profit(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_profit(spark: SparkSession, source_dir: str, slicers: Slicers = NO_SLICERS) -> DataFrame:
     """Profit per month in chronological order, labelled like 'Jan 2023'."""
-    return reports.monthly_trend(_star(spark, source_dir), "profit")
+    return reports.monthly_trend(_star(spark, source_dir), "profit", slicers=slicers)
 
 
-def order_details(spark: SparkSession, source_dir: str) -> DataFrame:
+def order_details(spark: SparkSession, source_dir: str, slicers: Slicers = NO_SLICERS) -> DataFrame:
     """Line-level listing of the sales, ordered by order date, document and item."""
-    return reports.order_details(_star(spark, source_dir))
+    return reports.order_details(_star(spark, source_dir), slicers=slicers)
 
 
-def details_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Export the detail records as a header CSV file set; returns the exported rows."""
-    records = reports.detail_records(_star(spark, source_dir))
-    store = _store(spark, "exports", source_dir)
-    version = new_version()
-    write_csv_tables(store, {"details": records}, {"details": ["full_date", "sales_id", "sales_document_item"]}, version)
+def details_export(spark: SparkSession, source_dir: str, slicers: Slicers = NO_SLICERS) -> DataFrame:
+    """Export the selected detail records as a header CSV file set; returns the exported rows."""
+    return _export_details(spark, source_dir, reports.detail_records(_star(spark, source_dir), slicers))
+
+
+def _export_details(spark: SparkSession, source_dir: str, records: DataFrame) -> DataFrame:
+    order = {"details": ["full_date", "sales_id", "sales_document_item"]}
+    write_csv_tables(_store(spark, "exports", source_dir), {"details": records}, order, new_version())
     return records
 
 
-def segment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+def filtered_dashboard_charts(
+    spark: SparkSession, source_dir: str, slicers: Slicers = reports.DEFAULT_KPI_SLICERS
+) -> DataFrame:
+    """Every chart of the dashboard for a slicer selection, whose detail records are exported as CSV."""
+    selected = sliced_star(_star(spark, source_dir), slicers)
+    _export_details(spark, source_dir, reports.detail_records(selected))
+    return chart_rows(selected)
+
+
+def segment_mix(spark: SparkSession, source_dir: str, slicers: Slicers = NO_SLICERS) -> DataFrame:
     """Revenue per customer segment, largest first."""
-    return reports.revenue_mix(_star(spark, source_dir), "customer_segment")
+    return reports.revenue_mix(_star(spark, source_dir), "customer_segment", slicers=slicers)
 
 
-def channel_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+def channel_mix(spark: SparkSession, source_dir: str, slicers: Slicers = NO_SLICERS) -> DataFrame:
     """Revenue per distribution channel of the order, largest first."""
-    return reports.revenue_mix(_star(spark, source_dir), "distribution_channel")
+    return reports.revenue_mix(_star(spark, source_dir), "distribution_channel", slicers=slicers)
 
 
-def organization_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+def organization_mix(spark: SparkSession, source_dir: str, slicers: Slicers = NO_SLICERS) -> DataFrame:
     """Revenue per sales organization of the order, largest first."""
-    return reports.revenue_mix(_star(spark, source_dir), "sales_organization")
+    return reports.revenue_mix(_star(spark, source_dir), "sales_organization", slicers=slicers)
 
 
-def payment_terms_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+def payment_terms_mix(spark: SparkSession, source_dir: str, slicers: Slicers = NO_SLICERS) -> DataFrame:
     """Revenue per payment terms, largest first."""
-    return reports.revenue_mix(_star(spark, source_dir), "payment_terms")
+    return reports.revenue_mix(_star(spark, source_dir), "payment_terms", slicers=slicers)
 
 
-def plant_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+def plant_mix(spark: SparkSession, source_dir: str, slicers: Slicers = NO_SLICERS) -> DataFrame:
     """Revenue per delivering plant, largest first."""
-    return reports.revenue_mix(_star(spark, source_dir), "plant")
+    return reports.revenue_mix(_star(spark, source_dir), "plant", slicers=slicers)
 
 
-def shipping_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+def shipping_performance(spark: SparkSession, source_dir: str, slicers: Slicers = NO_SLICERS) -> DataFrame:
     """Mean requested lead time (one decimal) and revenue per shipping mode."""
-    return reports.shipping_performance(_star(spark, source_dir))
+    return reports.shipping_performance(_star(spark, source_dir), slicers=slicers)
 
 
-def dashboard_report_bundle(spark: SparkSession, source_dir: str) -> DataFrame:
+def dashboard_report_bundle(spark: SparkSession, source_dir: str, slicers: Slicers = NO_SLICERS) -> DataFrame:
     """One dashboard request: every report of the page under one slicer selection."""
-    from salesmart.plans.bundle import report_bundle
-
-    return report_bundle(_star(spark, source_dir)).as_rows()
+    return report_bundle(_star(spark, source_dir), slicers).as_rows()
 
 
 def monthly_revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:

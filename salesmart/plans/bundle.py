@@ -10,8 +10,9 @@ nothing.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.plans import reports
@@ -36,6 +37,50 @@ class ReportBundle:
         return out
 
 
+def sliced_star(star: Star, slicers: Slicers) -> Star:
+    """``star`` with the selected fact rows only, stored once for all reports on them."""
+    if slicers.is_empty():
+        return star
+    ensure_checkpoint_dir(star.fact_sales.sparkSession)
+    fact = sliced_fact(star, slicers).checkpoint(eager=True)
+    return Star(star.dim_customer, star.dim_product, star.dim_date, fact, star.version, star.sizes)
+
+
+def chart_rows(star: Star) -> DataFrame:
+    """The values of all charts in one table: ``report``, ``position``, ``label``, ``brand``, ``value``, ``avg_shipping_days``.
+
+    Months come in order of time, other groups by largest value.  Without
+    sales there are no rows.
+    """
+    month = F.col("year") * 12 + F.col("month")
+    charts = [
+        ("metric_breakdown", reports.metric_breakdown(star), "product_category", "amount"),
+        ("top_materials", reports.top_materials(star), "material_description", "revenue"),
+        ("monthly_revenue", reports.monthly_trend(star, "amount"), "period", "amount"),
+        ("monthly_profit", reports.monthly_trend(star, "profit"), "period", "profit"),
+        ("segment_mix", reports.revenue_mix(star, "customer_segment"), "customer_segment", "revenue"),
+        ("channel_mix", reports.revenue_mix(star, "distribution_channel"), "distribution_channel", "revenue"),
+        ("organization_mix", reports.revenue_mix(star, "sales_organization"), "sales_organization", "revenue"),
+        ("payment_terms_mix", reports.revenue_mix(star, "payment_terms"), "payment_terms", "revenue"),
+        ("shipping_performance", reports.shipping_performance(star), "shipping_mode", "revenue"),
+    ]
+    rows = [
+        chart.select(
+            F.lit(name).alias("report"),
+            F.col(label).alias("label"),
+            (F.col("brand") if "brand" in chart.columns else F.lit(None).cast("string")).alias("brand"),
+            F.col(value).alias("value"),
+            (F.col("avg_shipping_days") if name == "shipping_performance" else F.lit(None).cast("double")).alias("avg_shipping_days"),
+            (month if label == "period" else -F.col(value)).cast("double").alias("place"),
+        )
+        for name, chart, label, value in charts
+    ]
+    # A chart has one row per code, month or top material, so its rows fit one task.
+    position = F.row_number().over(Window.partitionBy("report").orderBy("place", "label", "brand")).cast("long")
+    placed = reduce(DataFrame.unionByName, rows).withColumn("position", position)
+    return placed.select("report", "position", "label", "brand", "value", "avg_shipping_days")
+
+
 def report_bundle(
     star: Star,
     slicers: Slicers = NO_SLICERS,
@@ -44,12 +89,8 @@ def report_bundle(
     n: int = 10,
 ) -> ReportBundle:
     """KPIs, breakdown, top materials, trends, mixes, shipping performance and details."""
-    if slicers.is_empty():
-        fact = star.fact_sales
-    else:
-        ensure_checkpoint_dir(star.fact_sales.sparkSession)
-        fact = sliced_fact(star, slicers).checkpoint(eager=True)
-    sliced = Star(star.dim_customer, star.dim_product, star.dim_date, fact, star.version, star.sizes)
+    sliced = sliced_star(star, slicers)
+    fact = sliced.fact_sales
     empty = fact.sparkSession.createDataFrame([], "report string, row string")
     if fact.isEmpty():
         return ReportBundle({}, empty)

@@ -69,3 +69,11 @@ def test_sliced_bundle_matches_sliced_reports(star):
     bundle = report_bundle(star, slicers)
     assert [tuple(r) for r in bundle.reports["kpis"].collect()] == [tuple(r) for r in reports.kpis(star, slicers).collect()]
     assert bundle.reports["details"].count() == reports.order_details(star, slicers).count()
+
+
+def test_empty_selection_gives_no_chart_rows(spark, odd):
+    from salesmart import jobs
+    from salesmart.plans.view import Slicers
+
+    assert jobs.filtered_dashboard_charts(spark, odd, Slicers.of(years=[1900])).count() == 0
+    assert jobs.segment_mix(spark, odd, slicers=Slicers.of(years=[1900])).count() == 0
