@@ -5,8 +5,9 @@ be under a limit.  Otherwise both sides are shuffled, and values of the skew
 column that are frequent on the large side (found in one pass with
 ``DataFrame.stat.freqItems``) are salted: their large-side rows are spread
 over ``salt_buckets`` tasks and the matching small-side rows are copied to
-each bucket.  Non-frequent values keep a single bucket, so the small side
-only grows by the copies of a bounded number of hot values.
+each bucket.  Rows without a value are spread likewise.  Other values keep a
+single bucket, so the small side only grows by the copies of a bounded number
+of hot values.
 """
 
 from __future__ import annotations
@@ -102,15 +103,18 @@ def sized_join(
     if skew_column is not None:
         probe = skew_probe if skew_probe is not None else large
         hot = frequent_values(probe, skew_column, policy.hot_share)
-    if not hot:
+    if skew_column is None:
         joined = large.join(renamed, _condition(large, renamed, keys, null_safe, prefix), how)
         return joined.drop(*[f"{prefix}{k}" for k in keys])
 
     buckets = policy.salt_buckets
-    is_hot_large = F.col(skew_column).isin(hot)
+    # NULL is never among the frequent values, yet may be one: its rows are always spread.
+    is_hot_large = F.col(skew_column).isin(hot) | F.col(skew_column).isNull()
     spread = F.xxhash64(*[F.col(c) for c in (spread_by or large.columns)])
     salted_large = large.withColumn("_salt", F.when(is_hot_large, F.pmod(spread, F.lit(buckets))).otherwise(F.lit(0)).cast("int"))
     is_hot_small = F.col(f"{prefix}{skew_column}").isin(hot)
+    if null_safe:
+        is_hot_small = is_hot_small | F.col(f"{prefix}{skew_column}").isNull()
     salted_small = renamed.withColumn(
         "_r__salt",
         F.explode(F.when(is_hot_small, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),

@@ -48,3 +48,13 @@ def test_salted_join_keeps_unmatched_and_null_keys(spark):
         [("h", i, v) for i in range(50) for v in ("H1", "H2")] + [("x", 1, None), (None, 2, None)], key=str
     )
     assert got == expected
+
+
+def test_rows_with_a_hot_null_key_are_spread_and_kept(spark):
+    # Made-up rows: most have no key.
+    large = spark.createDataFrame([(None, i) for i in range(60)] + [("x", 1)], "k string, i int")
+    small = spark.createDataFrame([(None, "N"), ("x", "X")], "k string, v string")
+    for null_safe, value in ((False, None), (True, "N")):
+        joined = sized_join(large, small, ["k"], skew_column="k", spread_by=["i"], null_safe=null_safe, policy=SHUFFLED)
+        assert sorted(rows(joined), key=str) == sorted([(None, i, value) for i in range(60)] + [("x", 1, "X")], key=str)
+        assert "_salt" in joined._jdf.queryExecution().executedPlan().toString()
