@@ -192,15 +192,19 @@ def near_duplicates(
     )
 
 
-def keep_one_of_each(docs: DataFrame, *, id_col: str = "doc_id", **options) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest id.
 
-    All columns are kept.  Rows that repeat the id of a group's first document
-    are reduced to one, and so are groups without any id.
+    All columns are kept.  A document is known by its id together with its
+    text, so that documents without an id, or with the same one, count each
+    for its own group.  NULL ids come after all others.
     """
-    firsts = near_duplicates(docs, id_col=id_col, **options).where("is_first")
-    key, copies = fresh_name(docs, "first_id"), fresh_name(docs, "copies")
-    firsts = stored(firsts.groupBy(F.col(id_col).alias(key)).agg(F.count("*").alias(copies)))
-    kept = sized_join(docs.withColumn(key, F.col(id_col)), firsts, [key], "inner", null_safe=True)
+    key, copies = fresh_name(docs, "first_key"), fresh_name(docs, "copies")
+    # Fields of a struct may be NULL, the struct is not, so it can be compared and joined as it is.
+    parts = [F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")]
+    keyed = docs.withColumn(key, F.struct(*parts))
+    firsts = near_duplicates(keyed, id_col=key, text_col=text_col, **options).where("is_first")
+    firsts = stored(firsts.groupBy(key).agg(F.count("*").alias(copies)))
+    kept = sized_join(keyed, firsts, [key], "inner")
     single, repeated = kept.where(F.col(copies) == 1), kept.where(F.col(copies) > 1)
     return single.union(repeated.dropDuplicates([key])).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -95,6 +95,14 @@ def test_fingerprints_and_groups_equal_brute_force(docs, nothing):
     assert simhash.near_duplicates(nothing).count() == 0
 
 
+def test_every_group_keeps_one_document_with_or_without_an_id(spark):
+    rows = [(None, prose(1, 120)), (None, prose(1, 120)), (None, prose(2, 90)), (4, prose(3, 90)), (4, prose(4, 90)), (None, prose(4, 90))]
+    rows += [(5, prose(5, 90)), (5, prose(5, 90)), (None, None), (None, "")]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = Counter((r.doc_id, r.text or "") for r in kept)
+    assert texts == Counter([(None, prose(1, 120)), (None, prose(2, 90)), (4, prose(3, 90)), (4, prose(4, 90)), (5, prose(5, 90)), (None, "")])
+
+
 @pytest.mark.parametrize("split_rows", [20_000, 40])
 def test_links_connect_dense_groups_however_buckets_are_split(spark, split_rows):
     rng = np.random.default_rng(5)
