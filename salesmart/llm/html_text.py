@@ -1,8 +1,8 @@
 """HTML extraction: the main text of web pages, without their site's template.
 
 Every container element of a page is hashed with all it holds.  Spark counts
-on how many pages of a host each hash occurs; subtrees that many pages share
-are template parts such as menus and notices, and are removed.  Parts that
+on how many different pages of a host each hash occurs; subtrees that many of
+them share are template parts such as menus and notices, and are removed.  Parts that
 differ from page to page, adverts for example, are known by their element
 name, class, id or role.  The text of the article that remains is returned.
 """
@@ -152,33 +152,40 @@ def extract_text(
     url_col: str = "url",
     html_col: str = "html",
     min_pages: int = 5,
+    min_share: float = 0.1,
 ) -> DataFrame:
     """One row per page: its id, url and main ``text``.
 
-    A subtree is a template part once ``min_pages`` pages of its host hold it.
+    A subtree is a template part of a host if ``min_pages`` of its different
+    pages hold it, and at least ``min_share`` of them all.  Copies of a page
+    count once, so a page that was fetched often is no template.
     NULL and empty pages give an empty text.  Pages without a readable url
     count as one host.  Repeated rows are all returned; other columns are
     ignored.
     """
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[a-zA-Z]+://([^/?#]+)", 1)), F.lit(""))
-    source = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.xxhash64(html_col).alias("page"), F.col(html_col).alias("html"))
+    hashed = pages.select(
+        F.col(id_col).alias("id"), F.col(url_col).alias("url"), host.alias("host"), F.xxhash64(html_col).alias("page"), F.col(html_col).alias("html")
+    )
 
     def hash_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
         hashes = [list(subtree_hashes(h or "")) for h in batch.column("html").to_pylist()]
         return pa.record_batch([batch.column("host"), batch.column("page"), pa.array(hashes, pa.list_(pa.int64()))], names=["host", "page", "trees"])
 
-    hashed = pages.select(host.alias("host"), F.xxhash64(html_col).alias("page"), F.col(html_col).alias("html"))
-    trees = hashed.mapInArrow(batches(hash_batch), "host string, page long, trees array<long>")
-    trees = stored(trees.select("host", "page", F.explode("trees").alias("tree")))
-    shared = stored(trees.groupBy("host", "tree").count().where(F.col("count") >= min_pages).select("host", "tree"))
+    trees = hashed.select("host", "page", "html").mapInArrow(batches(hash_batch), "host string, page long, trees array<long>")
+    trees = stored(trees.select("host", "page", F.explode("trees").alias("tree")).distinct())
+    totals = hashed.groupBy("host").agg(F.count_distinct("page").alias("pages"))
+    counts = trees.groupBy("host", "tree").count().where(F.col("count") >= min_pages)
+    shared = sized_join(stored(counts), stored(totals), ["host"], skew_column="host")
+    shared = stored(shared.where(F.col("count") >= min_share * F.col("pages")).select("host", "tree"))
     found = sized_join(trees, shared, ["host", "tree"], "inner", skew_column="tree")
-    templates = stored(found.groupBy("page").agg(F.collect_set("tree").alias("templates")))
+    templates = stored(found.groupBy("host", "page").agg(F.collect_set("tree").alias("templates")))
 
     def text_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = zip(batch.column("html").to_pylist(), batch.column("templates").to_pylist())
         texts = [main_text(html, set(trees or ())) for html, trees in rows]
         return pa.record_batch([batch.column("id"), batch.column("url"), pa.array(texts, pa.string())], names=["id", "url", "text"])
 
-    joined = sized_join(source, templates, ["page"]).select("id", "url", "html", "templates")
-    id_type = source.schema["id"].dataType.simpleString()
+    joined = sized_join(hashed, templates, ["host", "page"]).select("id", "url", "html", "templates")
+    id_type = hashed.schema["id"].dataType.simpleString()
     return joined.mapInArrow(batches(text_batch), f"id {id_type}, url string, text string").withColumnsRenamed({"id": id_col, "url": url_col})

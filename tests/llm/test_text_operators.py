@@ -187,6 +187,16 @@ def test_article_text_without_template(spark):
     assert html_text.extract_text(pages.limit(0)).count() == 0
 
 
+def test_copies_and_few_of_many_pages_make_no_template(spark):
+    copy = "<body><div>Story</div><ul><li>one<li>two</ul></body>"
+    shared = "<article><p>Page {}</p><table><tr><td>shared</table></article>"
+    rows = [(k, f"https://copies.example/?v={k}", copy) for k in range(6)]
+    rows += [(k, "https://large.example/x", shared.format(k) if k < 16 else f"<p>Page {k}") for k in range(10, 110)]
+    texts = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [texts[k] for k in range(6)] == ["Story\none\ntwo"] * 6
+    assert [texts[k] for k in range(10, 17)] == [f"Page {k}\nshared" for k in range(10, 16)] + ["Page 16"]
+
+
 def test_encoding_equals_the_tokenizers_library(docs, nothing):
     tokenizer = Tokenizer.from_file(TOKENIZER)
     encoded = bpe.with_decoded(bpe.encode(docs, TOKENIZER, leaf_chars=500), TOKENIZER).collect()
