@@ -22,7 +22,7 @@ from salesmart.llm.common import batches, stored
 from salesmart.operators.joins import sized_join
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S)
-MARKED = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+MARKED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 # Elements whose content is text up to their end tag, not markup.
 RAW = {"script", "style", "title", "textarea", "noscript", "iframe", "template"}
@@ -35,28 +35,40 @@ MAIN = {"article", "main"}
 # Elements that can be template parts; paragraphs and headings of an article may repeat as they are.
 CONTAINERS = {"aside", "details", "dialog", "div", "dl", "footer", "form", "header", "nav", "ol", "section", "table", "ul"}
 BOILERPLATE = {"aside", "button", "dialog", "footer", "form", "menu", "nav", "select", "svg"}
-# Words of a class, id or role that mark an element as no part of the article.
+# Words of a class, id or role that mark an element around or beside the article as no part of it.
+# Inside an article they have to be whole class names or roles: its headings may give ids like "related-work".
 BOILERPLATE_WORDS = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
     "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "menu", "modal", "nav", "navbar", "navigation",
     "newsletter", "notice", "popup", "promo", "related", "share", "sidebar", "social", "sponsored", "subscribe", "toolbar",
 }
+BOILERPLATE_NAMES = BOILERPLATE_WORDS | {
+    "ad-container", "ad-slot", "comment-list", "comment-respond", "comments-area", "newsletter-signup", "related-articles",
+    "related-posts", "share-buttons", "social-links", "social-share",
+}
+# Class names that tell of what stands beside the content, such as "has-sidebar".
+LAYOUT_FLAG = re.compile(r"(?<![\w-])(?:has|no|with|without)-[\w-]+")
 
 
 class Element:
-    """An open element: where its source starts and whether its text counts."""
+    """An open element: where its source starts and whether its text counts.
+
+    ``beside``: a name outside any article drops it, up to an article within.
+    """
 
-    __slots__ = ("tag", "start", "dropped", "main")
+    __slots__ = ("tag", "start", "dropped", "beside", "main")
 
-    def __init__(self, tag: str, start: int, dropped: bool, main: bool):
-        self.tag, self.start, self.dropped, self.main = tag, start, dropped, main
+    def __init__(self, tag: str, start: int, dropped: bool, beside: bool, main: bool):
+        self.tag, self.start, self.dropped, self.beside, self.main = tag, start, dropped or beside, beside and not dropped, main
 
 
-def _is_boilerplate(tag: str, attributes: str, in_main: bool) -> bool:
-    if tag in BOILERPLATE or tag == "header" and not in_main:
-        return True
-    marks = " ".join(MARKED.findall(attributes)).lower() if "=" in attributes else ""
-    return not BOILERPLATE_WORDS.isdisjoint(re.split(r"[^a-z]+", marks)) if marks and tag not in ("body", "html", *MAIN) else False
+def _has_boilerplate_name(tag: str, attributes: str, in_main: bool) -> bool:
+    if "=" not in attributes or tag in ("body", "html", *MAIN):
+        return False
+    marks = [(name.lower(), value.strip("\"'").lower()) for name, value in MARKED.findall(attributes)]
+    if in_main:
+        return any(name != "id" and not BOILERPLATE_NAMES.isdisjoint(value.split()) for name, value in marks)
+    return any(not BOILERPLATE_WORDS.isdisjoint(re.split(r"[^a-z]+", LAYOUT_FLAG.sub("", value))) for _, value in marks)
 
 
 def walk(html: str) -> Iterator[tuple[str, Element | None, int, int]]:
@@ -89,8 +101,10 @@ def walk(html: str) -> Iterator[tuple[str, Element | None, int, int]]:
                     yield "close", stack.pop(), tag.start(), tag.start()
         up = stack[-1] if stack else None
         in_main = bool(up and up.main)
-        dropped = bool(up and up.dropped) or _is_boilerplate(name, tag[3], in_main)
-        element = Element(name, tag.start(), dropped, in_main or name in MAIN)
+        named = _has_boilerplate_name(name, tag[3], in_main)
+        dropped = bool(up and up.dropped and not up.beside) or name in BOILERPLATE or name == "header" and not in_main or named and in_main
+        beside = name not in MAIN and (bool(up and up.beside) or named and not in_main)
+        element = Element(name, tag.start(), dropped, beside, in_main or name in MAIN)
         yield "open", element, tag.start(), at
         if name not in VOID:
             stack.append(element)

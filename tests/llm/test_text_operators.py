@@ -187,6 +187,15 @@ def test_article_text_without_template(spark):
     assert html_text.extract_text(pages.limit(0)).count() == 0
 
 
+def test_names_of_wrappers_and_headings_keep_the_article():
+    article = "<article><p>Body<section id='related-work'>Related work</section><div class='note share'>Share</div><h2 id=social-history>Past</h2></article>"
+    for wrapper in ("content has-sidebar", "sidebar-layout", "nav"):
+        page = f"<body><div class='{wrapper}'><div>Beside</div>{article}</div><div id='ad-top'>Advert</div>"
+        assert html_text.main_text(page) == "Body\nRelated work\nPast"
+    assert html_text.main_text("<div class='with-ads'><p>Text</p></div><div class='site-menu'>Menu</div>") == "Text"
+    assert html_text.main_text("<p>Text<aside><article>Other</article></aside>") == "Text"
+
+
 def test_copies_and_few_of_many_pages_make_no_template(spark):
     copy = "<body><div>Story</div><ul><li>one<li>two</ul></body>"
     shared = "<article><p>Page {}</p><table><tr><td>shared</table></article>"
