@@ -2,15 +2,17 @@
 
 A text is described by two histograms: how its characters divide into classes
 and how its words divide into the language's most common words and others.
-Both are compared with the language's own histograms, taken over the whole
-corpus, by Jensen-Shannon distance.  Short texts have too few words for that
+Both are compared with the language's own histograms by Jensen-Shannon
+distance.  Common words, histograms and the distance that words may have at
+a text's length are all taken from the corpus, so any language can be judged.
+Short texts have too few words for that
 and are judged by the simple counts alone.  Everything runs as built-in
 column functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.common import fresh_name, stored
@@ -23,19 +25,40 @@ SYMBOLS = "#*$%&|<>"
 CLASSES = ["n_upper", "n_symbols", "n_marks"]
 # Characters that are neither letters nor symbols nor white space.
 MARKS = r"[^\p{L}#*$%&|<>\s]+"
-# The most common words of English, French, German and Spanish, whose shares make up the word histogram.
-COMMON_WORDS = [
-    "the", "of", "and", "to", "in", "a", "is", "that", "for",
-    "de", "la", "le", "et", "les", "des", "en", "un", "du",
-    "der", "die", "und", "den", "von", "zu", "das", "mit",
-    "que", "el", "y", "los", "se", "del",
-]
+# Number of a language's most common words whose shares make up the word histogram.
+COMMON_WORDS = 30
+# A limit on the distance needs this many different documents of a language and length.
+MIN_DOCUMENTS = 10
+# Length of a text as the number of times its word count has doubled.
+LENGTH = "floor(log2(greatest(n_words, 1)))"
 
 
-def text_counts(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> DataFrame:
-    """The counts that the rules and histograms need, one narrow row per document."""
+def common_words(docs: DataFrame, text_col: str, lang_col: str, min_words: int) -> DataFrame:
+    """The words, in lower case, that most documents of each ``lang`` hold, as an array ``lang_words``.
+
+    Documents under ``min_words`` words don't count, nor do words in fewer than
+    a tenth as many documents as the first: those belong to single texts.
+    Short lists are filled up with empty words.
+    """
+    words = F.array_remove(F.split(F.lower(text_col), GAP), "")
+    texts = docs.select(F.col(lang_col).alias("lang"), words.alias("words")).where(F.size("words") >= min_words)
+    counts = texts.select("lang", F.explode(F.array_distinct("words")).alias("word")).groupBy("lang", "word").count()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    top = counts.withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS)
+    ranked = top.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("ranked"))
+    listed = ranked.select("lang", F.expr("filter(ranked, w -> 10 * w.count >= ranked[0].count).word").alias("found"))
+    filled = F.slice(F.concat("found", F.array_repeat(F.lit(""), COMMON_WORDS)), 1, COMMON_WORDS)
+    return listed.select("lang", filled.alias("lang_words"))
+
+
+def text_counts(docs: DataFrame, words: DataFrame, id_col: str, text_col: str, lang_col: str) -> DataFrame:
+    """The counts that the rules and histograms need, one narrow row per document.
+
+    ``words`` holds the common words of each language.
+    """
     text = F.coalesce(F.col(text_col), F.lit(""))
     texts = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), text.alias("text"))
+    texts = sized_join(texts, words, ["lang"], null_safe=True)
     worded = texts.withColumn("words", F.array_remove(F.split("text", GAP), ""))
     hashed = worded.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
     # One hash for each window of three neighbouring words.
@@ -60,7 +83,7 @@ def text_counts(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> D
             w -> w.i))
     """)
     lines = F.expr(r"filter(split(text, '\n', -1), l -> l rlike '[^ \\t-\\r]')")
-    common = F.filter("words", lambda w: w.isin(COMMON_WORDS))
+    common = F.expr("filter(transform(words, w -> lower(w)), w -> array_contains(lang_words, w))")
     counted = ordered.withColumn("repeated", repeated).withColumn("common", common).withColumn("lines", lines)
 
     def removed(pattern: str) -> Column:
@@ -80,7 +103,7 @@ def text_counts(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> D
         """).alias("n_repeat_words"),
         removed(r"\p{Lu}+").alias("n_upper"),
         removed(MARKS).alias("n_marks"),
-        F.array(*[(F.size("common") - F.size(F.array_remove("common", c))).cast("double") for c in COMMON_WORDS]).alias("common"),
+        F.expr("transform(lang_words, c -> double(size(common) - size(array_remove(common, c))))").alias("common"),
     ).withColumn("classes", F.array(*[F.col(c).cast("double") for c in CLASSES]))
 
 
@@ -97,6 +120,25 @@ def js_distance(p: str, q: str) -> Column:
     return F.sqrt(F.greatest(F.expr(f"aggregate({terms}, 0D, (s, x) -> s + x)"), F.lit(0.0)))
 
 
+def word_limits(compared: DataFrame, spreads: float) -> DataFrame:
+    """How far words may be from their language's: for each ``lang`` an array ``limits`` of ``length`` and ``distance``.
+
+    The fewer words, the further a text is from the mean by chance alone, so
+    each doubling of the length has its own limit: the median distance of the
+    language's documents plus ``spreads`` times that from the lower quartile
+    to the median.  Junk lies above the median and hardly moves either.
+    Copies count once.
+    """
+    different = compared.select("lang", F.expr(LENGTH).alias("length"), "word_distance").distinct()
+    quartiles = F.percentile_approx("word_distance", [0.25, 0.5], 1000)
+    found = different.groupBy("lang", "length").agg(quartiles.alias("q"), F.count("*").alias("n")).where(F.col("n") >= MIN_DOCUMENTS)
+    # Documents that are nearly alike must not make the limit as narrow as they lie.
+    spread = F.greatest(F.col("q")[1] - F.col("q")[0], 0.05 * F.col("q")[1])
+    # A few documents show the spread only roughly, so the limit is wider the fewer there are.
+    limit = F.struct("length", (F.col("q")[1] + spreads * spread * (1 + 30 / F.col("n"))).alias("distance"))
+    return found.groupBy("lang").agg(F.collect_list(limit).alias("limits"))
+
+
 def judge(
     docs: DataFrame,
     *,
@@ -106,35 +148,42 @@ def judge(
     min_words: int = 50,
     max_repeat_pct: int = 50,
     max_class_distance: float = 0.18,
-    max_word_distance: float = 0.6,
+    max_word_spreads: float = 5.0,
 ) -> DataFrame:
     """One row per document: its id, the counts, both distances, ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than ``min_words`` words, or over ``max_repeat_pct``
     percent of them in three-word windows that repeat.  ``kept``: neither that
-    nor a histogram further from its language's than the two distances allow.
+    nor a histogram further from its language's than allowed: for classes
+    ``max_class_distance``, for words the limit of :func:`word_limits`.
 
-    A language's histograms hold the median share of each class and word over
-    all its documents that do not fail the simple counts, so that junk among
-    them does not shift the reference.  A NULL language is a language of its own, and one
+    A language's histograms hold the median share of each class and the mean
+    share of each word over all its documents that do not fail the simple
+    counts.  Common words are too rare in short texts for a median.  A NULL language is a language of its own, and one
     without such documents diverges from nothing.  NULL and empty texts have
     no words and fail.  Repeated rows are all judged; other columns are ignored.
     """
-    counts = stored(text_counts(docs, id_col, text_col, lang_col)).withColumn(
+    words = stored(common_words(docs, text_col, lang_col, min_words))
+    counts = stored(text_counts(docs, words, id_col, text_col, lang_col)).withColumn(
         "base_failed", (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_pct * F.col("n_words"))
     )
     shares = counts.withColumn("class_shares", _shares("classes", "double(word_chars)")).withColumn(
         "word_shares", _shares("common", "double(n_words)")
     )
-    sizes = {"class_shares": len(CLASSES) + 1, "word_shares": len(COMMON_WORDS) + 1}
-    medians = [F.array(*[F.percentile_approx(F.col(c)[k], 0.5, 1000) for k in range(n)]).alias(f"lang_{c}") for c, n in sizes.items()]
-    languages = stored(shares.where(~F.col("base_failed")).groupBy("lang").agg(*medians))
+    medians = F.array(*[F.percentile_approx(F.col("class_shares")[k], 0.5, 1000) for k in range(len(CLASSES) + 1)])
+    means = F.array(*[F.avg(F.col("word_shares")[k]) for k in range(COMMON_WORDS + 1)])
+    references = [medians.alias("lang_class_shares"), means.alias("lang_word_shares")]
+    languages = stored(shares.where(~F.col("base_failed")).groupBy("lang").agg(*references))
     compared = sized_join(shares, languages, ["lang"], null_safe=True).select(
         "*",
         F.coalesce(js_distance("class_shares", "lang_class_shares"), F.lit(0.0)).alias("class_distance"),
         F.coalesce(js_distance("word_shares", "lang_word_shares"), F.lit(0.0)).alias("word_distance"),
     )
-    diverges = (F.col("class_distance") > max_class_distance) | (F.col("word_distance") > max_word_distance)
+    limits = stored(word_limits(compared.where(~F.col("base_failed")), max_word_spreads))
+    # The limit for the text's length, or for the next shorter length that has one.
+    limit = F.array_max(F.filter("limits", lambda x: x["length"] <= F.col("length")))["distance"]
+    compared = sized_join(compared.withColumn("length", F.expr(LENGTH)), limits, ["lang"], null_safe=True).withColumn("limit", limit)
+    diverges = (F.col("class_distance") > max_class_distance) | F.coalesce(F.col("word_distance") > F.col("limit"), F.lit(False))
     return compared.select(
         F.col("id").alias(id_col),
         *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "class_distance", "word_distance"),

@@ -293,3 +293,21 @@ def test_rules_equal_brute_force_counts_and_reject_divergent_texts(spark, docs,
     kept = quality_rules.keep_good(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3, 3, 8]
     assert quality_rules.judge(nothing).count() == 0
+
+
+def test_texts_of_another_language_and_word_salad_are_rejected(spark):
+    common = {"en": "the of and to in is that for it was", "sv": "och att det som en på är av för med", None: "ja ei on se että hän oli mutta kun niin"}
+    rng = random.Random(8)
+
+    def text(words: str, size: int) -> str:
+        """Made up for this test: common words and others in ordinary letters, some of them capitalised."""
+        rare = ("".join(rng.choices("abdeiklmnorstu", k=7)) for _ in range(size))
+        chosen = [rng.choice(words.split()) if rng.random() < 0.4 else r for r in rare]
+        return " ".join(w.capitalize() if rng.random() < 0.2 else w for w in chosen)
+
+    rows = [(lang, text(words, rng.randint(150, 250)), True) for lang, words in common.items() for _ in range(40)]
+    rows += [("en", text(common["sv"], 200), False), ("sv", text(common["en"], 200), False), (None, text(common["sv"], 200), False)]
+    rows += [(lang, " ".join("".join(rng.choices("abdeiklmnorstu", k=6)) for _ in range(200)), False) for lang in common]
+    docs = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], "doc_id long, lang string, text string, own boolean")
+    kept = {r.doc_id for r in quality_rules.keep_good(docs).collect()}
+    assert kept == {k for k, row in enumerate(rows) if row[2]}
