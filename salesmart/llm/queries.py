@@ -85,10 +85,13 @@ def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Log probability of every document under a model trained on six sevenths of them."""
+    """Log probability of every document under a model of all their sequences of up to three words.
+
+    It is trained on six sevenths of the documents.
+    """
     docs = _table(spark, source_dir, "documents")
     held_out = id_bucket("doc_id", 7) == 2
-    model = ngram_lm.train(docs.where(~held_out))
+    model = ngram_lm.train(docs.where(~held_out), order=3, min_count=1)
     return ngram_lm.score(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
-from salesmart.llm import bpe, decontaminate, html_text, knn_quality, line_dedup, ngram_lm, quality_rules, sharding, simhash
+from salesmart.llm import bpe, decontaminate, html_text, knn_quality, line_dedup, ngram_lm, quality_rules, queries, sharding, simhash
 from salesmart.llm.elias_fano import EliasFano
 from salesmart.llm.token_counts import with_token_counts
 from salesmart.sources.storage import TableStore
@@ -261,6 +262,27 @@ def test_language_model_equals_the_formula_and_sums_to_one(spark, docs, nothing)
     assert whole.equals(parts)
 
 
+def test_scores_use_two_words_of_context_and_sequences_seen_once(spark, scratch):
+    texts = {2: "a b c a b d", 3: "x b d", 4: "a b c"}
+    assert all(zlib.crc32(str(k).encode()) % 7 != 2 for k in texts)
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    counts = Counter()
+    for text in texts.values():
+        words = ["\n", *text.split(), "\n"]
+        counts.update(tuple(words[i : i + n]) for n in (1, 2, 3) for i in range(n == 1, len(words) - n + 1))
+    tokens, types = sum(n for s, n in counts.items() if len(s) == 1), sum(len(s) == 1 for s in counts)
+
+    def p(*sequence):
+        if len(sequence) == 1:
+            return (counts[sequence] + 1) / (tokens + types + 1)
+        followers = {s: (n - 0.75) / counts[s[:-1]] for s, n in counts.items() if len(s) == len(sequence) and s[:-1] == sequence[:-1]}
+        return followers.get(sequence, 0) + (1 - sum(followers.values())) * p(*sequence[1:])
+
+    for row in queries.language_model_scores(spark, scratch).collect():
+        words = ["\n", *texts[row.doc_id].split(), "\n"]
+        assert row.score == pytest.approx(sum(np.log10(p(*words[max(0, i - 2) : i + 1])) for i in range(1, len(words))), abs=5e-3)
+
+
 def test_neighbours_recognise_held_out_junk(spark, docs, nothing):
     texts = [(k, prose(k, 80) if k % 2 else " ".join(w + "%%$" for w in prose(k, 80).split())) for k in range(200)]
     rows = spark.createDataFrame(texts, "doc_id long, text string")
