@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import bpe, decontaminate, html_text, knn_quality, line_dedup, ngram_lm, quality_rules, sharding, simhash
+from salesmart.llm import bpe, decontaminate, html_text, knn_quality, line_dedup, metric_tree, ngram_lm, quality_rules, sharding, simhash
 from salesmart.llm.common import id_bucket
 from salesmart.llm.token_counts import with_token_counts
 from salesmart.sources.storage import TableStore
@@ -124,3 +124,10 @@ def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts, distances from the language's make-up and the verdict of the quality rules for every document."""
     return quality_rules.judge(_table(spark, source_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product, for every twentieth embedding, by vectors in steps of 1/64."""
+    vectors = _table(spark, source_dir, "embeddings").select("vec_id", metric_tree.whole_numbers("embedding", 64).alias("vector"))
+    found = metric_tree.largest_products(vectors, vectors.where("vec_id % 20 = 0"), 20, id_col="vec_id", vector_col="vector")
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
