@@ -112,9 +112,13 @@ def encode(
     id_col: str = "doc_id",
     text_col: str = "text",
     leaf_chars: int = 32_768,
+    decoded_col: str | None = None,
 ) -> DataFrame:
     """One row per document: its id, ``n_tokens`` and ``token_ids`` packed as 32-bit integers.
 
+    With ``decoded_col`` the tokens are also decoded again, into a column of
+    that name, by the tasks that encode them.
+
     Texts of up to ``leaf_chars`` characters are encoded in place; only the
     parts of longer ones are shuffled.  NULL and empty texts have no tokens.
     Repeated rows are all returned, and rows of one id with different texts
@@ -127,6 +131,11 @@ def encode(
         ids = [b"".join(words) for words in encoder(tokenizer_path).words(batch.column(batch.num_columns - 1).to_pylist())]
         return pa.record_batch([*batch.columns[:-1], pa.array(ids, pa.binary())], names=[*batch.schema.names[:-1], "ids"])
 
+    def decode_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+        if decoded_col is None:
+            return batch
+        return batch.append_column("decoded", pa.array([decode_ids(ids.as_py(), tokenizer_path) for ids in batch.column("ids")], pa.string()))
+
     def split_batch(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         special = [t.content for t in load_tokenizer(tokenizer_path).get_added_tokens_decoder().values()]
         for batch in stream:
@@ -144,11 +153,13 @@ def encode(
         table = table.sort_by("part")
         copies = sum(1 for k in table.column("part").to_pylist() if k == 0)
         parts = [np.frombuffer(ids, IDS) for ids in table.column("ids").to_pylist()[::copies]]
-        ids = pa.array([join_tree(parts, tokenizer_path).tobytes()] * copies, pa.binary())
-        return pa.table([table.column("id").slice(0, copies), ids], names=["id", "ids"])
+        ids = pa.array([join_tree(parts, tokenizer_path).tobytes()], pa.binary())
+        joined = decode_batch(pa.record_batch([ids], names=["ids"])).take(pa.array([0] * copies))
+        return pa.table([table.column("id").slice(0, copies), *joined.columns], names=["id", *joined.schema.names])
 
     is_long = F.length("text") > leaf_chars
-    short = source.where(~is_long).mapInArrow(batches(encode_batch), f"id {id_type}, ids binary")
+    result = f"id {id_type}, ids binary" + (", decoded string" if decoded_col else "")
+    short = source.where(~is_long).mapInArrow(batches(lambda batch: decode_batch(encode_batch(batch))), result)
     leaves = (
         source.where(is_long)
         .select("id", F.sha2("text", 256).alias("digest"), "text")
@@ -156,9 +167,10 @@ def encode(
         .repartition("digest", "part")
         .mapInArrow(batches(encode_batch, 50), f"id {id_type}, digest string, part int, ids binary")
     )
-    long = leaves.groupBy("id", "digest").applyInArrow(join_parts, f"id {id_type}, ids binary")
+    long = leaves.groupBy("id", "digest").applyInArrow(join_parts, result)
+    decoded = [F.col("decoded").alias(decoded_col)] if decoded_col else []
     return short.union(long).select(
-        F.col("id").alias(id_col), F.expr("octet_length(ids) div 4").alias("n_tokens"), F.col("ids").alias("token_ids")
+        F.col("id").alias(id_col), F.expr("octet_length(ids) div 4").alias("n_tokens"), F.col("ids").alias("token_ids"), *decoded
     )
 
 

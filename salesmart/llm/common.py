@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,15 +35,21 @@ def id_bucket(id_col: str, buckets: int) -> Column:
     return F.crc32(F.col(id_col).cast("string")) % F.lit(buckets)
 
 
-def batches(process: Callable[[pa.RecordBatch], pa.RecordBatch], rows: int = 1000) -> Callable:
-    """A ``mapInArrow`` function that hands ``process`` at most ``rows`` rows at a time.
+def batches(process: Callable[[pa.RecordBatch], pa.RecordBatch], rows: int = 1000, max_bytes: int = 8_000_000) -> Callable:
+    """A ``mapInArrow`` function that hands ``process`` a bounded part of the rows at a time.
 
-    Results of long texts then never add up to more than a small batch of them.
+    A part has at most ``rows`` rows and, unless it is a single row, at most
+    ``max_bytes`` of text in its last column.
     """
 
     def run(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in stream:
-            for start in range(0, batch.num_rows, rows):
-                yield process(batch.slice(start, rows))
+            ends = np.cumsum(pc.fill_null(pc.binary_length(batch.columns[-1]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            start = 0
+            while start < batch.num_rows:
+                before = ends[start - 1] if start else 0
+                stop = min(start + rows, max(start + 1, int(np.searchsorted(ends, before + max_bytes, "right"))))
+                yield process(batch.slice(start, stop - start))
+                start = stop
 
     return run

@@ -75,8 +75,7 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document encoded to tokens and decoded again, as digests that show both are exact."""
-    encoded = bpe.encode(_table(spark, source_dir, "documents"), byte_bpe_path())
-    return bpe.with_decoded(encoded, byte_bpe_path()).select(
+    return bpe.encode(_table(spark, source_dir, "documents"), byte_bpe_path(), decoded_col="text").select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

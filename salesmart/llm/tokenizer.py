@@ -42,17 +42,18 @@ def segments(text: str, size: int) -> Iterator[str]:
 
 
 class WordEncoder:
-    """Encodes texts and keeps ``keep(encoding)`` of up to ``max_words`` words."""
+    """Encodes texts and remembers ``keep(encoding)`` of their words, in about ``max_bytes`` of memory."""
 
-    def __init__(self, path: str, keep: Callable[[Encoding], Any], max_words: int = 1_000_000):
-        self.tokenizer, self.keep, self.max_words = load_tokenizer(path), keep, max_words
+    def __init__(self, path: str, keep: Callable[[Encoding], Any], max_bytes: int = 48_000_000):
+        self.tokenizer, self.keep, self.max_bytes = load_tokenizer(path), keep, max_bytes
         self.known: dict[str, Any] = {}
+        self.held = 0
 
     def words(self, texts: list[str], batch_chars: int = 200_000) -> list[Iterator[Any]]:
         """For each text the kept values of its words, in order."""
         split = [WORD.findall(text) for text in texts]
-        if len(self.known) > self.max_words:
-            self.known = {}
+        if self.held > self.max_bytes:
+            self.known, self.held = {}, 0
         known, batch, held = self.known, [], 0
         for word in set().union(*split):
             if word in known:
@@ -68,3 +69,5 @@ class WordEncoder:
     def _learn(self, batch: list[str]) -> None:
         encodings = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
         self.known.update(zip(batch, map(self.keep, encodings), strict=True))
+        # A word and its value take some 200 bytes besides their own text.
+        self.held += 200 * len(batch) + 2 * sum(map(len, batch))

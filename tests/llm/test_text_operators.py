@@ -209,7 +209,8 @@ def test_copies_and_few_of_many_pages_make_no_template(spark):
 
 def test_encoding_equals_the_tokenizers_library(docs, nothing):
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    encoded = bpe.with_decoded(bpe.encode(docs, TOKENIZER, leaf_chars=500), TOKENIZER).collect()
+    encoded = bpe.with_decoded(bpe.encode(docs, TOKENIZER, leaf_chars=500, decoded_col="at_once"), TOKENIZER).collect()
+    assert all(r["at_once"] == r["text"] for r in encoded)
     counts = {r.doc_id: r.n_tokens for r in with_token_counts(docs, TOKENIZER, batch_chars=700).collect()}
     assert len(encoded) == len(TEXTS) + 1
     for row in encoded:
