@@ -38,7 +38,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Token ids of every document left, with the text that they decode to."""
-    return bpe.with_decoded(bpe.encode(docs, byte_bpe_path()), byte_bpe_path())
+    return bpe.encode(docs, byte_bpe_path(), decoded_col="text")
 
 
 STAGES = [
