@@ -5,7 +5,8 @@ sequences that extend known ones.  Each level of the trie keeps its words in
 ascending order below their context, in Elias-Fano code: monotone pointers
 mark each context's range, and a word is found there by successor search
 relative to the range's start.  Probabilities are discounted, interpolated
-with those of the shorter context, and stored in 16 bits.
+with those of the shorter context, and stored in 16 bits.  Tasks memory-map
+the levels from the shared folder.
 """
 
 from __future__ import annotations
@@ -13,17 +14,19 @@ from __future__ import annotations
 import pickle
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from salesmart.llm import mapped
 from salesmart.llm.common import LOWER, stored
 from salesmart.llm.elias_fano import EliasFano
+from salesmart.sources.storage import new_version, shared_root
 
 # The token that ends every text; white space can't be part of a word.
 END = b"\n"
@@ -31,6 +34,8 @@ DISCOUNT = 0.75
 # Word hashes keep 63 bits, so that they sort alike as signed and unsigned numbers.
 # Probabilities are stored as steps of their base-10 logarithm.
 STEPS = 4096
+# Counted keys on their way to the tasks that build the trie.
+RUNS = "part int, steps binary, counts binary"
 
 
 def quantised(p: np.ndarray) -> np.ndarray:
@@ -51,7 +56,6 @@ class Part:
     """A run of contexts of one trie level with the words that follow them."""
 
     first: int  # number of the first context
-    before: int  # entries of the level in earlier parts
     pointers: EliasFano
     words: EliasFano
     probabilities: np.ndarray
@@ -65,18 +69,30 @@ class Part:
         return self.words.find(base[which] + word.astype(np.uint64), start[which], end[which])
 
 
+@dataclass(frozen=True)
+class Shared:
+    """A stored part of the vocabulary or of a level, and the number of entries before it."""
+
+    before: int
+    stored: mapped.Mapped
+
+    @property
+    def value(self):
+        return self.stored.value
+
+
 def hashes_of(words) -> np.ndarray:
     return np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words)) >> np.uint64(1)
 
 
 @dataclass
 class Model:
-    """Vocabulary and trie levels as they are shared with the tasks."""
+    """Vocabulary and trie levels, in parts that lie in the shared folder."""
 
     tokens: int
     types: int
-    vocabulary: list[Broadcast]
-    levels: list[list[Broadcast]]
+    vocabulary: list[Shared]
+    levels: list[list[Shared]]
     known: dict[bytes, int] = field(default_factory=dict)
 
     def __getstate__(self) -> dict:
@@ -90,9 +106,9 @@ class Model:
         if new := [w for w in set(words) if w not in known]:
             hashes, ids = hashes_of(new), np.full(len(new), -1, np.int64)
             for shared in self.vocabulary:
-                before, values, _ = shared.value
+                values, _ = shared.value
                 found = values.find(hashes, np.zeros(len(new), np.int64), np.full(len(new), values.size))
-                ids[found >= 0] = found[found >= 0] + before
+                ids[found >= 0] = found[found >= 0] + shared.before
             known.update(zip(new, ids.tolist()))
         return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
 
@@ -100,7 +116,7 @@ class Model:
         """Training counts of the entries of a level; level 0 is the vocabulary, -1 an unknown word."""
         out = np.zeros(entries.size, np.int64)
         for shared in self.levels[level - 1] if level else self.vocabulary:
-            before, own = (shared.value.before, shared.value.counts) if level else shared.value[::2]
+            before, own = shared.before, shared.value.counts if level else shared.value[1]
             here = (entries >= before) & (entries < before + own.size)
             out[here] = own[entries[here] - before]
         return out
@@ -115,7 +131,7 @@ class Model:
             asked = here[(word[here] >= 0) & (part.backoffs[context[here] - part.first] > 0)]
             found = part.find(context[asked] - part.first, word[asked])
             asked, found = asked[found >= 0], found[found >= 0]
-            entry[asked], share[asked] = found + part.before, restored(part.probabilities[found])
+            entry[asked], share[asked] = found + shared.before, restored(part.probabilities[found])
         return entry, share, backoff
 
     def probabilities(self, ids: np.ndarray, starts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -167,44 +183,84 @@ def _count_words(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield _counted(hashes_of(counts), np.array(list(counts.values()), np.int64))
 
 
-def _count_sequences(model: Model):
+def _packed(keys: np.ndarray, n: np.ndarray, cuts: list[int], group_bits: int) -> pa.RecordBatch:
+    """Ascending keys and their counts as one compressed run for each part.
+
+    Keys go by their bits above the last ``group_bits``; a part ends with the
+    keys that equal a cut.
+    """
+    ends = [*np.searchsorted(keys >> group_bits, np.array(cuts, np.int64), "right").tolist(), keys.size]
+    runs = [(part, a, b) for part, (a, b) in enumerate(zip([0, *ends], ends)) if a < b]
+    steps = [zstandard.compress(np.diff(keys[a:b], prepend=0).tobytes()) for _, a, b in runs]
+    counts = [zstandard.compress(n[a:b].astype(np.int64).tobytes()) for _, a, b in runs]
+    columns = [pa.array([part for part, _, _ in runs], pa.int32()), pa.array(steps, pa.binary()), pa.array(counts, pa.binary())]
+    return pa.record_batch(columns, names=["part", "steps", "counts"])
+
+
+def _pack_words(cuts: list[int]):
+    def run(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in stream:
+            keys, n = (column.to_numpy() for column in batch.columns)
+            ascending = np.argsort(keys)
+            yield _packed(keys[ascending], n[ascending], cuts, 0)
+
+    return run
+
+
+def _count_sequences(model: Model, cuts: list[int]):
     def run(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end_id = int(model.word_ids([END])[0])
         for batch in stream:
             for _, group in _groups(batch, 8_000_000):
                 ids, starts = _numbered(model, group)
                 context = model.probabilities(ids, starts, end_id)[1]
-                yield _counted(*np.unique((context[context >= 0] << 32) | ids[context >= 0], return_counts=True))
+                yield _packed(*np.unique((context[context >= 0] << 32) | ids[context >= 0], return_counts=True), cuts, 32)
 
     return run
 
 
-def _build(counts: DataFrame, group_bits: int, part_entries: int, build) -> list[Broadcast]:
-    """Cut counted keys into ascending parts, build each in a task of its own, and share them one by one.
+def _word_cuts(words: DataFrame, part_entries: int) -> list[int]:
+    """Keys that cut the vocabulary into parts of about equal size."""
+    number = -(-words.count() // part_entries)
+    return words.agg(F.percentile_approx("key", [k / number for k in range(1, number)])).first()[0] if number > 1 else []
 
-    Keys that agree but for their last ``group_bits`` bits stay in one part.
+
+def _context_cuts(model: Model, level: int, part_entries: int) -> list[int]:
+    """Last contexts of the parts of a level, none of which can get many more than ``part_entries`` sequences.
+
+    A context is followed by no more different words than it has occurrences,
+    so the parts are known before any sequence is counted.
     """
+    shared = model.levels[level - 1] if level else model.vocabulary
+    filled = np.cumsum(np.concatenate([part.value.counts if level else part.value[1] for part in shared]), dtype=np.int64)
+    limits = np.arange(part_entries, filled[-1], part_entries)
+    return np.unique(np.searchsorted(filled, limits)).tolist()
+
+
+def _build(runs: DataFrame, min_count: int, build) -> list[Shared]:
+    """Add up the runs of each part, then build and store it in a task of its own."""
+    folder = f"{shared_root(runs.sparkSession)}/salesmart/language-model/{new_version()}"
+
+    def unpacked(column: pa.ChunkedArray) -> list[np.ndarray]:
+        return [np.frombuffer(zstandard.decompress(data), np.int64) for data in column.to_pylist()]
 
     def run(part: pa.Table) -> pa.Table:
-        keys, n = (part.column(name).to_numpy() for name in ("key", "n"))
-        ascending = np.argsort(keys)
-        keys, n = keys[ascending], n[ascending]
-        data = pickle.dumps(build(keys, n))
-        return pa.table({"first": keys[:1], "size": [keys.size], "data": pa.array([data], pa.binary())})
-
-    order, number = F.shiftright("key", group_bits), -(-counts.count() // part_entries)
-    cuts = [k / number for k in range(1, number)]
-    cuts = counts.agg(F.percentile_approx(order, cuts)).first()[0] if cuts else []
-    # Parts have to follow one another, so they are named by the cuts below them and not left to the partitioning.
-    part = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut < order)) if cuts else F.lit(0)
-    placed = counts.select("key", "n", part.alias("part")).groupBy("part")
-    parts = stored(placed.applyInArrow(run, "first long, size long, data binary"))
+        keys = np.concatenate([np.cumsum(steps) for steps in unpacked(part.column("steps"))])
+        ascending = np.argsort(keys, kind="stable")
+        keys, n = keys[ascending], np.concatenate(unpacked(part.column("counts")))[ascending]
+        first = np.flatnonzero(np.diff(keys, prepend=-1))
+        keys, n = keys[first], np.add.reduceat(n, first)
+        keys, n = keys[n >= min_count], n[n >= min_count]
+        data = [pickle.dumps(mapped.store(build(keys, n), folder))] if keys.size else []
+        return pa.table({"first": keys[:1], "size": pa.array([keys.size] * len(data), pa.int64()), "data": pa.array(data, pa.binary())})
+
+    parts = stored(runs.groupBy("part").applyInArrow(run, "first long, size long, data binary")).collect()
     shared, before = [], 0
-    for first, size in sorted((r["first"], r["size"]) for r in parts.select("first", "size").collect()):
-        part = pickle.loads(parts.where(F.col("first") == first).select("data").first()["data"])
-        part = replace(part, before=before) if isinstance(part, Part) else (before, *part)
-        shared.append(counts.sparkSession.sparkContext.broadcast(part))
-        before += size
+    for row in sorted(parts, key=lambda r: r["first"]):
+        shared.append(Shared(before, pickle.loads(row["data"])))
+        before += row["size"]
+    if before >= 1 << 31:
+        raise OverflowError("a level of the language model holds at most 2,147,483,647 sequences; raise min_count")
     return shared
 
 
@@ -214,7 +270,7 @@ def train(
     text_col: str = "text",
     order: int = 2,
     min_count: int = 2,
-    part_entries: int = 2_000_000,
+    part_entries: int = 8_000_000,
 ) -> Model:
     """Learn from all texts: every word, and the sequences of up to ``order`` words seen ``min_count`` times.
 
@@ -226,10 +282,10 @@ def train(
     source = texts.select(F.col(text_col).cast("binary").alias("text"))
     words = stored(source.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model = Model(totals[0], totals[1], _build(words, 0, part_entries, lambda keys, n: (EliasFano.of(keys), narrow(n))), [])
+    runs = words.mapInArrow(_pack_words(_word_cuts(words, part_entries)), RUNS)
+    model = Model(totals[0], totals[1], _build(runs, 1, lambda keys, n: (EliasFano.of(keys), narrow(n))), [])
     for level in range(order - 1 if totals[0] else 0):
-        counts = source.mapInArrow(_count_sequences(model), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-        kept = stored(counts.where(F.col("n") >= min_count))
+        runs = source.mapInArrow(_count_sequences(model, _context_cuts(model, level, part_entries)), RUNS)
 
         def build(keys: np.ndarray, n: np.ndarray, level: int = level, model: Model = model) -> Part:
             context, word = keys >> 32, keys & 0xFFFFFFFF
@@ -241,9 +297,9 @@ def train(
             share = quantised((n - DISCOUNT) / model.counts(level, context))
             left = 1 - np.bincount(context - first, restored(share), size)
             backoffs = np.where(np.diff(pointers) > 0, np.maximum(quantised(left), 1), 0).astype(np.uint16)
-            return Part(first, 0, EliasFano.of(pointers), EliasFano.of(base[context - first] + word), share, backoffs, narrow(n if level < order - 2 else n[:0]))
+            return Part(first, EliasFano.of(pointers), EliasFano.of(base[context - first] + word), share, backoffs, narrow(n if level < order - 2 else n[:0]))
 
-        model.levels.append(_build(kept, 32, part_entries, build))
+        model.levels.append(_build(runs, min_count, build))
     return model
 
 
