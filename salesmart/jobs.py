@@ -13,6 +13,8 @@ and reused by every later report on the same data.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,14 +33,26 @@ from salesmart.operators.typed import (
     latest_versions,
     type_orders,
 )
-from salesmart.plans import incremental, reports
+from salesmart.plans import history, incremental, reports
+from salesmart.plans.baskets import bought_together
 from salesmart.plans.bundle import chart_rows, report_bundle, sliced_star
-from salesmart.plans.star import fact_columns, forget_published, published_table, refresh_star, snapshot_fingerprint, source_store, star_for_source
+from salesmart.plans.changes import refresh_if_changed
+from salesmart.plans.restatements import revenue_restatements as _revenue_restatements
+from salesmart.plans.star import (
+    fact_columns,
+    forget_published,
+    published_table,
+    refresh_star,
+    snapshot_fingerprint,
+    source_store,
+    star_for_source,
+    write_star,
+)
 from salesmart.plans.validation import validate_star
 from salesmart.plans.view import NO_SLICERS, Slicers, sales_view as _sales_view
-from salesmart.schemas import LINE_KEY, ORDERS
+from salesmart.schemas import LINE_KEY, MASTER_EXPORT_SCHEMAS, ORDERS
 from salesmart.sources.csv_io import write_csv_tables
-from salesmart.sources.extracts import read_extracts
+from salesmart.sources.extracts import read_extracts, read_landed_extracts, read_tables
 from salesmart.sources.storage import TableStore, new_version
 
 
@@ -240,6 +254,47 @@ def star_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return incremental.incremental_refresh(spark, source_dir, _store(spark, "incremental", source_dir))
 
 
+def star_refresh_from_staging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the extracts as CSV and build the star from the landed text alone; returns the written fact."""
+    staging = _store(spark, "staging", source_dir)
+    extracts = read_extracts(spark, source_dir).as_dict()
+    landed, _ = write_csv_tables(staging, extracts)
+    return refresh_from_landing(_store(spark, "warehouse-from-staging", source_dir), {name: staging.table_path(name, landed) for name in extracts})
+
+
+def refresh_from_landing(store: TableStore, landing: dict[str, str]) -> DataFrame:
+    """Build and publish a star from CSV folders, one for each extract; returns the written fact."""
+    star = write_star(store, read_landed_extracts(store.spark, landing), new_version())
+    return fact_columns(star.fact_sales)
+
+
+def star_refresh_changes(
+    spark: SparkSession, source_dir: str, cutoff: datetime = incremental.DEFAULT_CUTOFF
+) -> DataFrame:
+    """Publish the star known at ``cutoff``, then refresh it with all exports if they change anything.
+
+    Returns the rows added, removed and unchanged in each table.
+    """
+    extracts = read_extracts(spark, source_dir)
+    store = _store(spark, "scheduled", source_dir)
+    write_star(store, incremental.exported_before(extracts, cutoff), new_version())
+    return refresh_if_changed(store, extracts)
+
+
+def customer_master_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each customer's master data with the period it was current."""
+    exports = read_tables(spark, source_dir, {"erp_customer_exports": MASTER_EXPORT_SCHEMAS["erp_customer_exports"]})
+    return history.master_versions(exports["erp_customer_exports"], "sold_to_customer")
+
+
+def star_with_master_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A star whose sales keep the customer and material data of their order date; returns the written fact."""
+    tables = read_tables(spark, source_dir, {"erp_orders": ORDERS} | MASTER_EXPORT_SCHEMAS)
+    lines = latest_order_lines(type_orders(tables["erp_orders"]))
+    store = _store(spark, "history", source_dir)
+    return history.write_history_star(store, lines, tables["erp_customer_exports"], tables["erp_material_exports"]).fact_sales
+
+
 # --- Reports -------------------------------------------------------------------
 
 
@@ -513,3 +568,13 @@ def extract_volume_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
 def export_lag_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export lag in days per order month."""
     return quality.export_lag_by_month(order_rows_typed(spark, source_dir))
+
+
+def revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order month's lines and revenue as they were known at the end of every month since the first export."""
+    return _revenue_restatements(order_rows_typed(spark, source_dir))
+
+
+def materials_bought_together(spark: SparkSession, source_dir: str, min_documents: int = 2) -> DataFrame:
+    """Pairs of materials that share sales documents, and how far that exceeds chance."""
+    return bought_together(_clean_lines(spark, source_dir), min_documents)

@@ -17,7 +17,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 
 @dataclass(frozen=True)
@@ -38,11 +38,14 @@ DEFAULT_POLICY = JoinPolicy()
 
 
 def estimated_bytes(df: DataFrame) -> int:
-    """Estimated in-memory payload of a DataFrame: text bytes plus 8 bytes per other value."""
+    """Estimated in-memory payload of a DataFrame: text and nested values by their length, 8 bytes per other value."""
     parts = [F.lit(0).cast("long")]
     for field in df.schema.fields:
         if isinstance(field.dataType, StringType):
             parts.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)).cast("long"))
+        elif isinstance(field.dataType, (ArrayType, BinaryType, MapType, StructType)):
+            size = F.octet_length(F.col(field.name) if isinstance(field.dataType, BinaryType) else F.col(field.name).cast("string"))
+            parts.append(F.coalesce(size, F.lit(0)).cast("long"))
         else:
             parts.append(F.lit(8).cast("long"))
     width = reduce(lambda a, b: a + b, parts) + F.lit(16)

@@ -30,7 +30,7 @@ def type_orders(orders: DataFrame) -> DataFrame:
     date only when it reads yyyy-M-d and names a real day; quantity, price and
     discount are doubles only in plain decimal notation; a missing discount is 0.
     """
-    normalised = _normalised(orders, ORDER_PASSTHROUGH)
+    normalised = normalise_text(orders, ORDER_PASSTHROUGH)
     cols = []
     for name in ORDERS.fieldNames():
         if name in ORDER_DATE_COLUMNS:
@@ -44,7 +44,7 @@ def type_orders(orders: DataFrame) -> DataFrame:
     return normalised.select(*cols)
 
 
-def _normalised(df: DataFrame, keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
+def normalise_text(df: DataFrame, keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """Strip every text column, then map placeholder words to NULL.
 
     Three steps (strip, map, then the caller's parsing) in separate
@@ -58,7 +58,7 @@ def _normalised(df: DataFrame, keep: tuple[str, ...] | list[str] = ()) -> DataFr
 
 
 def _clean_master(master: DataFrame, columns: list[str], key: str) -> DataFrame:
-    normalised = _normalised(master.select(*columns))
+    normalised = normalise_text(master.select(*columns))
     return normalised.where(F.col(key).isNotNull()).distinct()
 
 
@@ -97,7 +97,7 @@ def latest_order_lines(typed_orders: DataFrame) -> DataFrame:
 def type_fulfillment(fulfillment: DataFrame) -> DataFrame:
     """Typed fulfillment rows: text normalised, requested date parsed leniently."""
     keys = ("sales_document", "sales_document_item", "extracted_at")
-    normalised = _normalised(fulfillment.select(*FULFILLMENT.fieldNames()), keys)
+    normalised = normalise_text(fulfillment.select(*FULFILLMENT.fieldNames()), keys)
     return normalised.withColumn("requested_delivery_date", date_from_text(F.col("requested_delivery_date")))
 
 

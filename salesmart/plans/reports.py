@@ -19,9 +19,15 @@ from salesmart.plans.view import NO_SLICERS, Slicers, rollup, sales_view, sliced
 # Columns that a breakdown can sum, and those it can group by.
 METRICS = ("amount", "profit", "quantity", "discount_amount")
 DIMENSIONS = (
-    *("product_category", "brand", "material_description"),
-    *("customer_country", "customer_city", "customer_segment"),
-    *("distribution_channel", "sales_organization", "payment_terms"),
+    "product_category",
+    "brand",
+    "material_description",
+    "customer_country",
+    "customer_city",
+    "customer_segment",
+    "distribution_channel",
+    "sales_organization",
+    "payment_terms",
 )
 
 # Default selection of the sliced KPI report.

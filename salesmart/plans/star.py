@@ -91,15 +91,16 @@ def snapshot_fingerprint(spark: SparkSession, source_dir: str) -> str:
     return hashlib.sha1(text.encode()).hexdigest()
 
 
-def write_star(
+def write_star_tables(
     store: TableStore,
     extracts: Extracts,
     version: str,
     customer_join: str = "sales_area",
     policy: JoinPolicy = DEFAULT_POLICY,
-    **attributes: str,
-) -> Star:
-    """Build the star of an export snapshot, write every table as ``version`` and publish it.
+) -> tuple[list[str], dict[str, str]]:
+    """Build the star of an export snapshot and write every table as ``version``, without publishing it.
+
+    Returns the names of the tables and what the manifest is to say about them.
 
     The current order lines are stored first and feed both the clean lines
     and the quarantine; the clean lines are stored next and feed the three
@@ -123,7 +124,20 @@ def write_star(
     }
     fact = build_fact_sales(clean, dim_customer, dim_product, customer_join, policy)
     store.write("fact_sales", with_order_year(fact), version, partition_by=[FACT_PARTITION])
-    store.commit(version, tables + STAR_TABLES, customer_join=customer_join, **sizes, **attributes)
+    return tables + STAR_TABLES, {"customer_join": customer_join, **sizes}
+
+
+def write_star(
+    store: TableStore,
+    extracts: Extracts,
+    version: str,
+    customer_join: str = "sales_area",
+    policy: JoinPolicy = DEFAULT_POLICY,
+    **attributes: str,
+) -> Star:
+    """Build the star of an export snapshot, write every table as ``version`` and publish it."""
+    tables, facts = write_star_tables(store, extracts, version, customer_join, policy)
+    store.commit(version, tables, **facts, **attributes)
     return read_star(store, version)
 
 

@@ -76,6 +76,12 @@ EXTRACT_SCHEMAS = {
     "erp_fulfillment": FULFILLMENT,
 }
 
+# The nightly exports of the masters, with their export time.
+MASTER_EXPORT_SCHEMAS = {
+    "erp_customer_exports": StructType([*CUSTOMERS.fields, StructField("extracted_at", TS)]),
+    "erp_material_exports": StructType([*MATERIALS.fields, StructField("extracted_at", TS)]),
+}
+
 LINE_KEY = ["sales_document", "sales_document_item"]
 
 # The 29 columns of a staged order line, in the order the warehouse build expects.

@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from pyspark.sql.types import StructType
+
 from salesmart.schemas import EXTRACT_SCHEMAS
+from salesmart.sources.csv_io import read_csv_folder
 
 
 @dataclass(frozen=True)
@@ -56,33 +59,28 @@ def extract_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_extract(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one extract with its fixed schema."""
-    return spark.read.schema(EXTRACT_SCHEMAS[name]).parquet(extract_path(source_dir, name))
-
+def absent_columns(stored: DataFrame, schema: StructType, name: str) -> list[str]:
+    """Columns of the fixed schema that a stored extract lacks."""
+    present = {c.lower() for c in stored.columns}
+    return [f"{name}.{c}" for c in schema.fieldNames() if c.lower() not in present]
 
-def absent_columns(spark: SparkSession, source_dir: str, name: str) -> list[str]:
-    """Columns of the fixed schema that the stored files of an extract lack."""
-    stored = {c.lower() for c in spark.read.parquet(extract_path(source_dir, name)).columns}
-    return [c for c in EXTRACT_SCHEMAS[name].fieldNames() if c.lower() not in stored]
 
-
-def read_extracts(spark: SparkSession, source_dir: str, names: list[str] | None = None) -> Extracts:
-    """Read the extracts with their fixed schemas.
+def read_tables(spark: SparkSession, source_dir: str, schemas: dict[str, StructType]) -> dict[str, DataFrame]:
+    """Read extracts with their fixed schemas.
 
     Every path is resolved before any data is read; when some are missing one
     :class:`MissingExtractsError` names all of them.  Files that lack required
     columns raise a :class:`MissingColumnsError` that names every one of them;
     further columns are ignored.
     """
-    wanted = names or list(EXTRACT_SCHEMAS)
     frames: dict[str, DataFrame] = {}
     missing: list[str] = []
     absent: list[str] = []
-    for name in wanted:
+    for name, schema in schemas.items():
+        path = extract_path(source_dir, name)
         try:
-            frames[name] = read_extract(spark, source_dir, name)
-            absent += [f"{name}.{column}" for column in absent_columns(spark, source_dir, name)]
+            frames[name] = spark.read.schema(schema).parquet(path)
+            absent += absent_columns(spark.read.parquet(path), schema, name)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
                 missing.append(extract_path(source_dir, name))
@@ -92,6 +90,12 @@ def read_extracts(spark: SparkSession, source_dir: str, names: list[str] | None
         raise MissingExtractsError(f"Missing staging extracts: {missing}")
     if absent:
         raise MissingColumnsError(f"The extracts lack required columns: {', '.join(absent)}")
+    return frames
+
+
+def read_extracts(spark: SparkSession, source_dir: str, names: list[str] | None = None) -> Extracts:
+    """Read the four extracts, or those named, as :func:`read_tables` does; the others are empty."""
+    frames = read_tables(spark, source_dir, {name: EXTRACT_SCHEMAS[name] for name in names or EXTRACT_SCHEMAS})
     empty = {name: spark.createDataFrame([], schema) for name, schema in EXTRACT_SCHEMAS.items()}
     empty.update(frames)
     return Extracts(
@@ -106,20 +110,21 @@ def read_landed_extracts(spark: SparkSession, landing: dict[str, str]) -> Extrac
     """Read landed CSV folders back by header name and cast to the fixed schemas.
 
     ``landing`` maps an extract name to its folder.  Columns are selected by
-    name, so a reordered header still loads correctly.
+    name, so a reordered header still loads correctly.  All missing folders
+    are named in one error, and so are all missing columns.
     """
-    frames = {}
+    frames, missing, absent = {}, [], []
     for name, schema in EXTRACT_SCHEMAS.items():
-        raw = (
-            spark.read.option("header", True)
-            .option("escape", '"')
-            .option("multiLine", True)
-            .option("mode", "FAILFAST")
-            .csv(landing[name])
-        )
-        missing = [f.name for f in schema.fields if f.name not in raw.columns]
-        if missing:
-            raise ValueError(f"Landed {name} lacks columns: {missing}")
+        try:
+            raw = read_csv_folder(spark, landing[name])
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            missing.append(landing[name])
+            continue
+        if lacking := absent_columns(raw, schema, name):
+            absent += lacking
+            continue
         frames[name] = raw.select(
             *[
                 (F.to_timestamp(F.col(f.name)) if f.name == "extracted_at" else F.col(f.name))
@@ -128,6 +133,10 @@ def read_landed_extracts(spark: SparkSession, landing: dict[str, str]) -> Extrac
                 for f in schema.fields
             ]
         )
+    if missing:
+        raise MissingExtractsError(f"Missing staging extracts: {missing}")
+    if absent:
+        raise MissingColumnsError(f"The extracts lack required columns: {', '.join(absent)}")
     return Extracts(
         customers=frames["erp_customers"],
         materials=frames["erp_materials"],

@@ -9,7 +9,7 @@ from datetime import date, datetime, timezone
 import duckdb
 from pathlib import Path
 
-EXTRACTS = ["erp_customers", "erp_materials", "erp_orders", "erp_fulfillment"]
+EXTRACTS = ["erp_customers", "erp_materials", "erp_orders", "erp_fulfillment", "erp_customer_exports", "erp_material_exports"]
 
 
 def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

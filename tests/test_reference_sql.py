@@ -39,6 +39,11 @@ ODD_QUERIES = [
     "customer_master_conflicts",
     "top_customers",
     "shipping_performance",
+    "customer_master_history",
+    "star_with_master_history",
+    "revenue_restatements",
+    "materials_bought_together",
+    "star_refresh_from_staging",
 ]
 
 
