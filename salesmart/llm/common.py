@@ -39,13 +39,17 @@ def batches(process: Callable[[pa.RecordBatch], pa.RecordBatch], rows: int = 100
     """A ``mapInArrow`` function that hands ``process`` a bounded part of the rows at a time.
 
     A part has at most ``rows`` rows and, unless it is a single row, at most
-    ``max_bytes`` of text in its last column.
+    ``max_bytes`` of text.
     """
 
+    def text_ends(batch: pa.RecordBatch) -> np.ndarray:
+        texts = [c for c in batch.columns if pa.types.is_string(c.type) or pa.types.is_binary(c.type)]
+        sizes = (pc.fill_null(pc.binary_length(c), 0).to_numpy(zero_copy_only=False) for c in texts)
+        return np.cumsum(sum(sizes, np.zeros(batch.num_rows, np.int64)))
+
     def run(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in stream:
-            ends = np.cumsum(pc.fill_null(pc.binary_length(batch.columns[-1]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
-            start = 0
+            ends, start = text_ends(batch), 0
             while start < batch.num_rows:
                 before = ends[start - 1] if start else 0
                 stop = min(start + rows, max(start + 1, int(np.searchsorted(ends, before + max_bytes, "right"))))

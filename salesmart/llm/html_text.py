@@ -21,33 +21,38 @@ from xxhash import xxh64_intdigest
 from salesmart.llm.common import batches, stored
 from salesmart.operators.joins import sized_join
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S)
-MARKED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+# A quote only holds a ">" back where a value begins; anywhere else it is a character like others.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>""", re.S)
+ATTRIBUTE = re.compile(r"""([^\s=/"'][^\s=/]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'][^\s]*))?""")
 
 # Elements whose content is text up to their end tag, not markup.
 RAW = {"script", "style", "title", "textarea", "noscript", "iframe", "template"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-INLINE = {
-    "a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "dfn", "em", "font", "i", "img", "ins", "kbd",
-    "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "u", "var", "wbr",
+# Elements that stand on lines of their own; all others, custom ones included, are part of the text around them.
+BLOCK = {
+    "address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "div", "dl", "dt",
+    "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "head", "header", "hgroup",
+    "hr", "html", "legend", "li", "main", "menu", "nav", "ol", "option", "p", "pre", "search", "section", "summary",
+    "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 }
+# Elements of other languages within a page, which may close themselves.
+FOREIGN = {"math", "svg"}
 MAIN = {"article", "main"}
 # Elements that can be template parts; paragraphs and headings of an article may repeat as they are.
 CONTAINERS = {"aside", "details", "dialog", "div", "dl", "footer", "form", "header", "nav", "ol", "section", "table", "ul"}
 BOILERPLATE = {"aside", "button", "dialog", "footer", "form", "menu", "nav", "select", "svg"}
-# Words of a class, id or role that mark an element around or beside the article as no part of it.
-# Inside an article they have to be whole class names or roles: its headings may give ids like "related-work".
+# A class, id or role marks an element as no part of the article if it has one of these words ...
 BOILERPLATE_WORDS = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
     "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "menu", "modal", "nav", "navbar", "navigation",
     "newsletter", "notice", "popup", "promo", "related", "share", "sidebar", "social", "sponsored", "subscribe", "toolbar",
 }
-BOILERPLATE_NAMES = BOILERPLATE_WORDS | {
-    "ad-container", "ad-slot", "comment-list", "comment-respond", "comments-area", "newsletter-signup", "related-articles",
-    "related-posts", "share-buttons", "social-links", "social-share",
+# ... and otherwise only these: "post-comments" does, "share-price-story" or a heading's "related-work" do not.
+PLACE_WORDS = {
+    "area", "articles", "bar", "block", "bottom", "box", "button", "buttons", "container", "form", "global", "icons", "inner",
+    "items", "left", "links", "list", "main", "media", "page", "post", "posts", "primary", "respond", "right", "secondary",
+    "section", "signup", "site", "slot", "sticky", "stories", "thread", "top", "unit", "widget", "widgets", "wrapper",
 }
-# Class names that tell of what stands beside the content, such as "has-sidebar".
-LAYOUT_FLAG = re.compile(r"(?<![\w-])(?:has|no|with|without)-[\w-]+")
 
 
 class Element:
@@ -62,13 +67,12 @@ class Element:
         self.tag, self.start, self.dropped, self.beside, self.main = tag, start, dropped or beside, beside and not dropped, main
 
 
-def _has_boilerplate_name(tag: str, attributes: str, in_main: bool) -> bool:
-    if "=" not in attributes or tag in ("body", "html", *MAIN):
+def _has_boilerplate_name(tag: str, attributes: str) -> bool:
+    if "=" not in attributes or tag in ("body", "html", "h1", "h2", "h3", "h4", "h5", "h6", *MAIN):
         return False
-    marks = [(name.lower(), value.strip("\"'").lower()) for name, value in MARKED.findall(attributes)]
-    if in_main:
-        return any(name != "id" and not BOILERPLATE_NAMES.isdisjoint(value.split()) for name, value in marks)
-    return any(not BOILERPLATE_WORDS.isdisjoint(re.split(r"[^a-z]+", LAYOUT_FLAG.sub("", value))) for _, value in marks)
+    names = [value.strip("\"'").lower() for name, value in ATTRIBUTE.findall(attributes) if name.lower() in ("class", "id", "role")]
+    words = [set(re.findall("[^\\W\\d_]+", name)) for value in names for name in value.split()]
+    return any(not BOILERPLATE_WORDS.isdisjoint(w) and w <= BOILERPLATE_WORDS | PLACE_WORDS for w in words)
 
 
 def walk(html: str) -> Iterator[tuple[str, Element | None, int, int]]:
@@ -94,19 +98,20 @@ def walk(html: str) -> Iterator[tuple[str, Element | None, int, int]]:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
             continue
-        if name not in INLINE:  # a block ends an open paragraph and the inline elements in it
-            opened = next((k for k in range(len(stack) - 1, -1, -1) if stack[k].tag not in INLINE), None)
+        if name in BLOCK:  # a block ends an open paragraph and the inline elements in it
+            opened = next((k for k in range(len(stack) - 1, -1, -1) if stack[k].tag in BLOCK), None)
             if opened is not None and stack[opened].tag == "p" or name == "li" and opened is not None and stack[opened].tag == "li":
                 while len(stack) > opened:
                     yield "close", stack.pop(), tag.start(), tag.start()
         up = stack[-1] if stack else None
         in_main = bool(up and up.main)
-        named = _has_boilerplate_name(name, tag[3], in_main)
+        named = _has_boilerplate_name(name, tag[3])
         dropped = bool(up and up.dropped and not up.beside) or name in BOILERPLATE or name == "header" and not in_main or named and in_main
         beside = name not in MAIN and (bool(up and up.beside) or named and not in_main)
         element = Element(name, tag.start(), dropped, beside, in_main or name in MAIN)
         yield "open", element, tag.start(), at
-        if name not in VOID:
+        closes_itself = tag[3].endswith("/") and (name in FOREIGN or any(e.tag in FOREIGN for e in stack))
+        if name not in VOID and not closes_itself:
             stack.append(element)
     if at < len(html):
         yield "text", stack[-1] if stack else None, at, len(html)
@@ -151,7 +156,7 @@ def main_text(html: str | None, templates: set[int] = frozenset()) -> str:
         if what == "text":
             if not (element and element.dropped) and not any(a <= start < b for a, b in removed):
                 parts[bool(element and element.main)].append(unescape(html[start:end]))
-        elif element.tag not in INLINE:
+        elif element.tag in BLOCK:
             end_block()
         elif element.tag == "br":
             parts[element.main].append(" ")

@@ -18,11 +18,15 @@ from salesmart.llm.common import fresh_name, stored
 from salesmart.operators.joins import sized_join
 
 
-def _reach(window: str, min_words: int) -> str:
-    """SQL for how many of the line lengths in ``window`` add up to over ``min_words``; NULL if all do not."""
+def _reach(step: str, most: int, min_words: int) -> str:
+    """SQL for how many lines from line ``k`` on have over ``min_words`` words; NULL if ``most`` lines or all do not.
+
+    ``step`` is ``+`` or ``-``, the way to go.  Lines are read one by one,
+    since a slice would copy the whole text's lines each time.
+    """
     return f"""
-        aggregate({window}, named_struct('n', 0, 'words', 0),
-            (s, w) -> if(s.words > {min_words}, s, named_struct('n', s.n + 1, 'words', s.words + w)),
+        aggregate(sequence(0, {most - 1}), named_struct('n', 0, 'words', 0),
+            (s, i) -> if(s.words > {min_words}, s, named_struct('n', s.n + 1, 'words', s.words + get(n_words, k {step} i))),
             s -> if(s.words > {min_words}, s.n, null))
     """
 
@@ -44,20 +48,19 @@ def line_chunks(texts: DataFrame, min_words: int, *, with_body: bool = False) ->
         )
     )
     # Every line has a word, so a chunk has at most min_words + 1 lines; most need only a few.
-    few, most = (
-        (_reach(f"slice(n_words, k + 1, {n})", min_words), _reach(f"reverse(slice(n_words, greatest(k + 2 - {n}, 1), least(k + 1, {n})))", min_words))
-        for n in (8, max(8, min_words + 1))
-    )
+    onward, back = (f"coalesce({_reach(step, 8, min_words)}, {_reach(step, max(8, min_words + 1), min_words)})" for step in "+-")
+    # One number for each range, by its first line and its length, makes them distinct in linear time.
+    width = min_words + 2
     ranges = F.expr(f"""
-        filter(array_distinct(concat(
-            transform(n_words, (w, k) -> named_struct('a', k, 'b', k - 1 + coalesce({few[0]}, {most[0]}))),
-            transform(n_words, (w, k) -> named_struct('a', k + 1 - coalesce({few[1]}, {most[1]}), 'b', k)))),
-            r -> r.a is not null and r.b is not null)
+        transform(array_compact(array_distinct(concat(
+            transform(n_words, (w, k) -> bigint(k) * {width} + {onward} - 1),
+            transform(n_words, (w, k) -> bigint(k + 1 - {back}) * {width} + {back} - 1)))),
+            r -> named_struct('a', int(r div {width}), 'b', int(r div {width} + r % {width})))
     """)
-    body = ", 'body', array_join(slice(lines, r.a + 1, r.b - r.a + 1), '\\n')" if with_body else ""
+    body = ", 'body', array_join(transform(sequence(r.a, r.b), i -> lines[i]), '\\n')" if with_body else ""
     chunks = F.expr(f"""
         transform(ranges, r -> named_struct(
-            'first', at[r.a], 'last', at[r.b], 'digest', xxhash64(slice(hashes, r.a + 1, r.b - r.a + 1)){body}))
+            'first', at[r.a], 'last', at[r.b], 'digest', xxhash64(transform(sequence(r.a, r.b), i -> hashes[i])){body}))
     """)
     # The outer form keeps Spark from testing the array's size in a filter that would build it anew.
     rows = lined.withColumn("ranges", ranges).select("id", "text_key", F.explode_outer(chunks).alias("c"))

@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from html.parser import HTMLParser
 
 import numpy as np
 import pytest
@@ -207,6 +208,60 @@ def test_copies_and_few_of_many_pages_make_no_template(spark):
     assert [texts[k] for k in range(10, 17)] == [f"Page {k}\nshared" for k in range(10, 16)] + ["Page 16"]
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<p title=it's>Don't stop</p><p>More</p>", "Don't stop\nMore"),
+        ("<p title='a > b'>One</p><p title=\"c > d\">two</p>", "One\ntwo"),
+        ("<article><svg/>After<p>it</p></article>", "After\nit"),
+        ("<div class='share-price-story'><p>Story</p></div>", "Story"),
+        ("<article><section id='related-work'>Work</section></article>", "Work"),
+        ("<p>one <del>two</del> <button>press</button><x-y>three</x-y></p>", "one two three"),
+        *((f"<main><p>Story</p><div {mark}>other</div></main>", "Story") for mark in (
+            "id='comments'", "id=sidebar", "id='disqus_thread'", "class='ad-banner'", "class='wide post-comments'", "data-x='1' role=banner",
+        )),
+    ],
+)
+def test_main_text(html, text):
+    assert html_text.main_text(html) == text
+
+
+def test_texts_agree_with_the_standard_parser():
+    """Pages without template parts, put together at random."""
+    rng = random.Random(4)
+
+    class Blocks(HTMLParser):
+        lines = [""]
+
+        def handle_starttag(self, tag, attrs):
+            self.lines += [""] * (tag in html_text.BLOCK)
+
+        handle_endtag = lambda self, tag: self.handle_starttag(tag, [])
+
+        def handle_data(self, data):
+            self.lines[-1] += data
+
+    def part(depth: int) -> str:
+        tag = rng.choice(["div", "section", "blockquote", "b", "del", "x-y", "ul"] if depth else ["p", "h2", "i", "li"])
+        inside = "".join(part(depth - 1) for _ in range(rng.randint(1, 3))) if depth else rng.choice(["a &amp; b", "it's", " \n two  words ", "5 &lt; 6 &eacute;"])
+        return f"<{tag}{rng.choice(['', ' title=it\'s', ' data-a=\"x > y\"', ' hidden'])}>{inside}</{tag}>"
+
+    for _ in range(200):
+        page, parser = part(3), Blocks()
+        parser.lines = [""]
+        parser.feed(page)
+        parser.close()
+        assert html_text.main_text(page) == "\n".join(" ".join(line.split()) for line in parser.lines if line.strip())
+
+
+def test_a_text_of_very_many_lines(spark):
+    passage = prose(5, 200)
+    text = "\n".join(f"line {k} has its own words" for k in range(100_000)) + "\n" + passage
+    docs = spark.createDataFrame([(1, passage), (2, text)], "doc_id long, text string")
+    kept = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert kept == {1: passage, 2: text.removesuffix("\n" + passage)}
+
+
 def test_encoding_equals_the_tokenizers_library(docs, nothing):
     tokenizer = Tokenizer.from_file(TOKENIZER)
     encoded = bpe.with_decoded(bpe.encode(docs, TOKENIZER, leaf_chars=500, decoded_col="at_once"), TOKENIZER).collect()
