@@ -68,8 +68,9 @@ def _current_lines(spark: SparkSession, source_dir: str, orders: DataFrame) -> D
 
 def _clean_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean lines: stored with the published star when there is one, else computed."""
+    extracts = read_extracts(spark, source_dir)
     stored = published_table(spark, source_dir, "clean_order_lines")
-    return stored if stored is not None else _clean_order_lines(read_extracts(spark, source_dir))
+    return stored if stored is not None else _clean_order_lines(extracts)
 
 
 # --- Typed and current extracts ---------------------------------------------
@@ -136,10 +137,11 @@ def rejected_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     When a star has been published from these files its quarantine table is
     the answer; otherwise the rejections are computed and stored.
     """
+    extracts = read_extracts(spark, source_dir)
     stored = published_table(spark, source_dir, "rejected_order_lines")
     if stored is not None:
         return stored
-    rejected = rejected_lines(read_extracts(spark, source_dir))
+    rejected = rejected_lines(extracts)
     store = _store(spark, "staged", source_dir)
     version = new_version()
     store.write("rejected_order_lines", rejected, version)

@@ -24,7 +24,7 @@ from salesmart.operators.typed import (
     type_orders,
 )
 from salesmart.schemas import LINE_KEY, STAGED_LINE_COLUMNS
-from salesmart.sources.extracts import Extracts
+from salesmart.sources.extracts import Extracts, MissingColumnsError, absent_columns
 
 COST_RATIO = 0.58
 
@@ -121,6 +121,8 @@ def clean_lines(staged: DataFrame, keep_missing_keys: bool = False) -> DataFrame
     and the fulfillment side are distinct over all columns they contribute,
     so every left-join result is already distinct.
     """
+    if absent := absent_columns(staged, STAGED_LINE_COLUMNS, "staged"):
+        raise MissingColumnsError(f"Staged lines lack {', '.join(absent)}")
     return staged.select(*STAGED_LINE_COLUMNS).where(passes_rules(keep_missing_keys))
 
 

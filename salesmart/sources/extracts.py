@@ -11,9 +11,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
-
 from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 from salesmart.schemas import EXTRACT_SCHEMAS
 from salesmart.sources.csv_io import read_csv_folder
@@ -59,10 +58,10 @@ def extract_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def absent_columns(stored: DataFrame, schema: StructType, name: str) -> list[str]:
-    """Columns of the fixed schema that a stored extract lacks."""
-    present = {c.lower() for c in stored.columns}
-    return [f"{name}.{c}" for c in schema.fieldNames() if c.lower() not in present]
+def absent_columns(table: DataFrame, wanted: list[str], name: str) -> list[str]:
+    """Those of the wanted columns that a table lacks, with the table's name before them."""
+    present = {c.lower() for c in table.columns}
+    return [f"{name}.{c}" for c in wanted if c.lower() not in present]
 
 
 def read_tables(spark: SparkSession, source_dir: str, schemas: dict[str, StructType]) -> dict[str, DataFrame]:
@@ -80,7 +79,7 @@ def read_tables(spark: SparkSession, source_dir: str, schemas: dict[str, StructT
         path = extract_path(source_dir, name)
         try:
             frames[name] = spark.read.schema(schema).parquet(path)
-            absent += absent_columns(spark.read.parquet(path), schema, name)
+            absent += absent_columns(spark.read.parquet(path), schema.fieldNames(), name)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
                 missing.append(extract_path(source_dir, name))
@@ -122,7 +121,7 @@ def read_landed_extracts(spark: SparkSession, landing: dict[str, str]) -> Extrac
                 raise
             missing.append(landing[name])
             continue
-        if lacking := absent_columns(raw, schema, name):
+        if lacking := absent_columns(raw, schema.fieldNames(), name):
             absent += lacking
             continue
         frames[name] = raw.select(

@@ -24,6 +24,9 @@ def test_missing_extracts_are_all_named(spark, scratch):
     for name in ("erp_materials", "erp_orders", "erp_fulfillment"):
         assert name in str(err.value)
     assert "erp_customers" not in str(err.value)
+    for job in (jobs.clean_order_lines, jobs.rejected_order_lines):
+        with pytest.raises(MissingExtractsError, match="erp_materials.*erp_orders.*erp_fulfillment"):
+            job(spark, scratch)
 
 
 def test_missing_columns_are_all_named(spark):
