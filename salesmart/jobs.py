@@ -33,7 +33,7 @@ from salesmart.operators.typed import (
     latest_versions,
     type_orders,
 )
-from salesmart.plans import history, incremental, reports
+from salesmart.plans import history, incremental, master_changes, reports
 from salesmart.plans.baskets import bought_together
 from salesmart.plans.bundle import chart_rows, report_bundle, sliced_star
 from salesmart.plans.changes import refresh_if_changed
@@ -50,7 +50,7 @@ from salesmart.plans.star import (
 )
 from salesmart.plans.validation import validate_star
 from salesmart.plans.view import NO_SLICERS, Slicers, sales_view as _sales_view
-from salesmart.schemas import LINE_KEY, MASTER_EXPORT_SCHEMAS, ORDERS
+from salesmart.schemas import CUSTOMER_MEMBER, EXTRACT_SCHEMAS, LINE_KEY, MASTER_EXPORT_SCHEMAS, ORDERS, PRODUCT_MEMBER
 from salesmart.sources.csv_io import write_csv_tables
 from salesmart.sources.extracts import read_extracts, read_landed_extracts, read_tables
 from salesmart.sources.storage import TableStore, new_version
@@ -297,6 +297,24 @@ def star_with_master_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.write_history_star(store, lines, tables["erp_customer_exports"], tables["erp_material_exports"]).fact_sales
 
 
+def star_master_change_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh in runs in which changed masters reach every stored sale; returns the sales with their newest masters."""
+    tables = {name: EXTRACT_SCHEMAS[name] for name in ("erp_orders", "erp_fulfillment")} | MASTER_EXPORT_SCHEMAS
+    exports = read_tables(spark, source_dir, tables)
+    sales = master_changes.refresh_in_runs(_store(spark, "master-changes", source_dir), exports)
+    return sales.select(
+        *LINE_KEY,
+        "order_date",
+        *CUSTOMER_MEMBER,
+        *PRODUCT_MEMBER,
+        "plant",
+        "order_quantity",
+        "amount",
+        "profit",
+        "shipping_days",
+    )
+
+
 # --- Reports -------------------------------------------------------------------
 
 

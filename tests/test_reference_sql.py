@@ -41,6 +41,7 @@ ODD_QUERIES = [
     "shipping_performance",
     "customer_master_history",
     "star_with_master_history",
+    "star_master_change_refresh",
     "revenue_restatements",
     "materials_bought_together",
     "star_refresh_from_staging",
