@@ -3,15 +3,16 @@
 A text is described by two histograms: how its characters divide into classes
 and how its words divide into the language's most common words and others.
 Both are compared with the language's own histograms by Jensen-Shannon
-distance.  Common words, histograms and the distance that words may have at
-a text's length are all taken from the corpus, so any language can be judged.
-Short texts have too few words for that
-and are judged by the simple counts alone.  Everything runs as built-in
-column functions.
+distance.  Common words and histograms are taken from the corpus, so any
+language can be judged.  How far words may be from their language's follows
+from the text's length alone; under about 110 words chance leaves room for any
+choice of words.  Everything runs as built-in column functions.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,10 +28,6 @@ CLASSES = ["n_upper", "n_symbols", "n_marks"]
 MARKS = r"[^\p{L}#*$%&|<>\s]+"
 # Number of a language's most common words whose shares make up the word histogram.
 COMMON_WORDS = 30
-# A limit on the distance needs this many different documents of a language and length.
-MIN_DOCUMENTS = 10
-# Length of a text as the number of times its word count has doubled.
-LENGTH = "floor(log2(greatest(n_words, 1)))"
 
 
 def common_words(docs: DataFrame, text_col: str, lang_col: str, min_words: int) -> DataFrame:
@@ -120,23 +117,17 @@ def js_distance(p: str, q: str) -> Column:
     return F.sqrt(F.greatest(F.expr(f"aggregate({terms}, 0D, (s, x) -> s + x)"), F.lit(0.0)))
 
 
-def word_limits(compared: DataFrame, spreads: float) -> DataFrame:
-    """How far words may be from their language's: for each ``lang`` an array ``limits`` of ``length`` and ``distance``.
+def word_limit(n_words: str, divergence: float) -> Column:
+    """The distance that a text's words may have from their language's.
 
-    The fewer words, the further a text is from the mean by chance alone, so
-    each doubling of the length has its own limit: the median distance of the
-    language's documents plus ``spreads`` times that from the lower quartile
-    to the median.  Junk lies above the median and hardly moves either.
-    Copies count once.
+    Even a text that draws its words as the language does is some way off by
+    chance: for n words the squared distance is about a chi-squared value, with
+    one degree of freedom for each common word, divided by 8 n ln 2.  The limit
+    lies three standard deviations above the mean of that, plus ``divergence``
+    for what a text is about.  It depends on nothing but the text's length.
     """
-    different = compared.select("lang", F.expr(LENGTH).alias("length"), "word_distance").distinct()
-    quartiles = F.percentile_approx("word_distance", [0.25, 0.5], 1000)
-    found = different.groupBy("lang", "length").agg(quartiles.alias("q"), F.count("*").alias("n")).where(F.col("n") >= MIN_DOCUMENTS)
-    # Documents that are nearly alike must not make the limit as narrow as they lie.
-    spread = F.greatest(F.col("q")[1] - F.col("q")[0], 0.05 * F.col("q")[1])
-    # A few documents show the spread only roughly, so the limit is wider the fewer there are.
-    limit = F.struct("length", (F.col("q")[1] + spreads * spread * (1 + 30 / F.col("n"))).alias("distance"))
-    return found.groupBy("lang").agg(F.collect_list(limit).alias("limits"))
+    chance = (COMMON_WORDS + 3 * math.sqrt(2 * COMMON_WORDS)) / (8 * math.log(2))
+    return F.sqrt(F.lit(chance) / F.greatest(F.col(n_words), F.lit(1)) + F.lit(divergence))
 
 
 def judge(
@@ -148,14 +139,14 @@ def judge(
     min_words: int = 50,
     max_repeat_pct: int = 50,
     max_class_distance: float = 0.18,
-    max_word_spreads: float = 5.0,
+    max_word_divergence: float = 0.05,
 ) -> DataFrame:
     """One row per document: its id, the counts, both distances, ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than ``min_words`` words, or over ``max_repeat_pct``
     percent of them in three-word windows that repeat.  ``kept``: neither that
     nor a histogram further from its language's than allowed: for classes
-    ``max_class_distance``, for words the limit of :func:`word_limits`.
+    ``max_class_distance``, for words the limit of :func:`word_limit`.
 
     A language's histograms hold the median share of each class and the mean
     share of each word over all its documents that do not fail the simple
@@ -179,11 +170,7 @@ def judge(
         F.coalesce(js_distance("class_shares", "lang_class_shares"), F.lit(0.0)).alias("class_distance"),
         F.coalesce(js_distance("word_shares", "lang_word_shares"), F.lit(0.0)).alias("word_distance"),
     )
-    limits = stored(word_limits(compared.where(~F.col("base_failed")), max_word_spreads))
-    # The limit for the text's length, or for the next shorter length that has one.
-    limit = F.array_max(F.filter("limits", lambda x: x["length"] <= F.col("length")))["distance"]
-    compared = sized_join(compared.withColumn("length", F.expr(LENGTH)), limits, ["lang"], null_safe=True).withColumn("limit", limit)
-    diverges = (F.col("class_distance") > max_class_distance) | F.coalesce(F.col("word_distance") > F.col("limit"), F.lit(False))
+    diverges = (F.col("class_distance") > max_class_distance) | (F.col("word_distance") > word_limit("n_words", max_word_divergence))
     return compared.select(
         F.col("id").alias(id_col),
         *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "class_distance", "word_distance"),

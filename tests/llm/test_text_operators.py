@@ -389,3 +389,6 @@ def test_texts_of_another_language_and_word_salad_are_rejected(spark):
     docs = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], "doc_id long, lang string, text string, own boolean")
     kept = {r.doc_id for r in quality_rules.keep_good(docs).collect()}
     assert kept == {k for k, row in enumerate(rows) if row[2]}
+    # In a corpus with eight documents of each language instead of forty, the remaining ones are judged the same.
+    fewer = docs.where("not own or doc_id % 5 = 0")
+    assert {r.doc_id for r in quality_rules.keep_good(fewer).collect()} == {k for k in kept if k % 5 == 0}
