@@ -5,7 +5,7 @@ and how its words divide into the language's most common words and others.
 Both are compared with the language's own histograms by Jensen-Shannon
 distance.  Common words and histograms are taken from the corpus, so any
 language can be judged.  How far words may be from their language's follows
-from the text's length alone; under about 110 words chance leaves room for any
+from the text's length; under about 110 words chance leaves room for any
 choice of words.  Everything runs as built-in column functions.
 """
 
@@ -117,17 +117,18 @@ def js_distance(p: str, q: str) -> Column:
     return F.sqrt(F.greatest(F.expr(f"aggregate({terms}, 0D, (s, x) -> s + x)"), F.lit(0.0)))
 
 
-def word_limit(n_words: str, divergence: float) -> Column:
+def word_limit(chance: Column, divergence: float) -> Column:
     """The distance that a text's words may have from their language's.
 
     Even a text that draws its words as the language does is some way off by
     chance: for n words the squared distance is about a chi-squared value, with
     one degree of freedom for each common word, divided by 8 n ln 2.  The limit
     lies three standard deviations above the mean of that, plus ``divergence``
-    for what a text is about.  It depends on nothing but the text's length.
+    for what a text is about.  ``chance`` is 1 / n, with the same for the
+    language's own histogram added, which matters only in very small corpora.
     """
-    chance = (COMMON_WORDS + 3 * math.sqrt(2 * COMMON_WORDS)) / (8 * math.log(2))
-    return F.sqrt(F.lit(chance) / F.greatest(F.col(n_words), F.lit(1)) + F.lit(divergence))
+    spread = (COMMON_WORDS + 3 * math.sqrt(2 * COMMON_WORDS)) / (8 * math.log(2))
+    return F.sqrt(F.lit(spread) * chance + F.lit(divergence))
 
 
 def judge(
@@ -163,14 +164,16 @@ def judge(
     )
     medians = F.array(*[F.percentile_approx(F.col("class_shares")[k], 0.5, 1000) for k in range(len(CLASSES) + 1)])
     means = F.array(*[F.avg(F.col("word_shares")[k]) for k in range(COMMON_WORDS + 1)])
-    references = [medians.alias("lang_class_shares"), means.alias("lang_word_shares")]
+    lang_chance = F.avg(1 / F.col("n_words")) / F.count("*")
+    references = [medians.alias("lang_class_shares"), means.alias("lang_word_shares"), lang_chance.alias("lang_chance")]
     languages = stored(shares.where(~F.col("base_failed")).groupBy("lang").agg(*references))
     compared = sized_join(shares, languages, ["lang"], null_safe=True).select(
         "*",
         F.coalesce(js_distance("class_shares", "lang_class_shares"), F.lit(0.0)).alias("class_distance"),
         F.coalesce(js_distance("word_shares", "lang_word_shares"), F.lit(0.0)).alias("word_distance"),
     )
-    diverges = (F.col("class_distance") > max_class_distance) | (F.col("word_distance") > word_limit("n_words", max_word_divergence))
+    chance = 1 / F.greatest("n_words", F.lit(1)) + F.coalesce("lang_chance", F.lit(0.0))
+    diverges = (F.col("class_distance") > max_class_distance) | (F.col("word_distance") > word_limit(chance, max_word_divergence))
     return compared.select(
         F.col("id").alias(id_col),
         *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "class_distance", "word_distance"),
