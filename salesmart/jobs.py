@@ -37,6 +37,7 @@ from salesmart.plans import history, incremental, master_changes, reports
 from salesmart.plans.baskets import bought_together
 from salesmart.plans.bundle import chart_rows, report_bundle, sliced_star
 from salesmart.plans.changes import refresh_if_changed
+from salesmart.plans.forecast import revenue_forecast
 from salesmart.plans.restatements import revenue_restatements as _revenue_restatements
 from salesmart.plans.star import (
     fact_columns,
@@ -440,6 +441,11 @@ def monthly_revenue_by_category(spark: SparkSession, source_dir: str) -> DataFra
     return reports.monthly_revenue_by_category(_star(spark, source_dir))
 
 
+def revenue_forecast_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue of each product category: the last three months with a forecast made before them, and the next three."""
+    return revenue_forecast(reports.monthly_revenue_by_category(_star(spark, source_dir)), "product_category")
+
+
 def margin_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, profit and margin per product category."""
     return reports.margin_by_category(_star(spark, source_dir))
