@@ -36,7 +36,7 @@ class Mapped:
         return _opened(self)
 
 
-@lru_cache(maxsize=1000)
+@lru_cache(maxsize=10_000)
 def _opened(stored: Mapped) -> Any:
     filesystem, path = _filesystem(stored.path)
     with filesystem.open_input_file(path) as file:

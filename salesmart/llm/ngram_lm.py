@@ -71,8 +71,9 @@ class Part:
 
 @dataclass(frozen=True)
 class Shared:
-    """A stored part of the vocabulary or of a level, and the number of entries before it."""
+    """A stored part of the vocabulary or of a level, its first word hash or context, and the number of entries before it."""
 
+    first: int
     before: int
     stored: mapped.Mapped
 
@@ -81,6 +82,14 @@ class Shared:
         return self.stored.value
 
 
+def runs_of(parts: list[Shared], by: str, ascending: np.ndarray) -> Iterator[tuple[Shared, slice]]:
+    """The parts that ascending numbers belong to, by the number each begins with, and where its numbers lie."""
+    ends = [*np.searchsorted(ascending, np.array([getattr(part, by) for part in parts[1:]], np.int64)).tolist(), ascending.size]
+    for part, start, end in zip(parts, [0, *ends], ends):
+        if start < end:
+            yield part, slice(start, end)
+
+
 def hashes_of(words) -> np.ndarray:
     return np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words)) >> np.uint64(1)
 
@@ -100,43 +109,52 @@ class Model:
 
     def word_ids(self, words: list[bytes]) -> np.ndarray:
         """Numbers of words in the vocabulary, -1 for unknown ones."""
-        if len(self.known) > 1_000_000:
+        if len(self.known) > 500_000:
             self.known = {}
         known = self.known
         if new := [w for w in set(words) if w not in known]:
             hashes, ids = hashes_of(new), np.full(len(new), -1, np.int64)
-            for shared in self.vocabulary:
+            order = np.argsort(hashes)
+            for shared, run in runs_of(self.vocabulary, "first", hashes[order].astype(np.int64)):
                 values, _ = shared.value
-                found = values.find(hashes, np.zeros(len(new), np.int64), np.full(len(new), values.size))
-                ids[found >= 0] = found[found >= 0] + shared.before
+                asked = order[run]
+                found = values.find(hashes[asked], np.zeros(asked.size, np.int64), np.full(asked.size, values.size))
+                ids[asked] = np.where(found >= 0, found + shared.before, -1)
             known.update(zip(new, ids.tolist()))
         return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
 
     def counts(self, level: int, entries: np.ndarray) -> np.ndarray:
         """Training counts of the entries of a level; level 0 is the vocabulary, -1 an unknown word."""
+        entries, which = np.unique(entries, return_inverse=True)
         out = np.zeros(entries.size, np.int64)
-        for shared in self.levels[level - 1] if level else self.vocabulary:
-            before, own = shared.before, shared.value.counts if level else shared.value[1]
-            here = (entries >= before) & (entries < before + own.size)
-            out[here] = own[entries[here] - before]
-        return out
+        known = int(np.searchsorted(entries, 0))
+        for shared, run in runs_of(self.levels[level - 1] if level else self.vocabulary, "before", entries[known:]):
+            own = shared.value.counts if level else shared.value[1]
+            out[known:][run] = own[entries[known:][run] - shared.before]
+        return out[which]
 
     def lookup(self, level: int, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each pair its entry number or -1, its discounted probability and the weight of shorter contexts."""
-        entry, share, backoff = np.full(word.size, -1, np.int64), np.zeros(word.size), np.ones(word.size)
-        for shared in self.levels[level]:
-            part = shared.value
-            here = np.flatnonzero((context >= part.first) & (context < part.first + part.backoffs.size))
+        # Each different pair is looked up once, in the order in which the level stores them.
+        pairs, which = np.unique(np.where(context >= 0, (context << 32) | (word + 1), -1), return_inverse=True)
+        context, word = pairs >> 32, (pairs & 0xFFFFFFFF) - 1
+        entry, share, backoff = np.full(pairs.size, -1, np.int64), np.zeros(pairs.size), np.ones(pairs.size)
+        known = int(np.searchsorted(pairs, 0))
+        for shared, run in runs_of(self.levels[level], "first", context[known:]):
+            part, here = shared.value, np.arange(known + run.start, known + run.stop)
+            here = here[(context[here] >= part.first) & (context[here] < part.first + part.backoffs.size)]
             backoff[here] = restored(part.backoffs[context[here] - part.first])
             asked = here[(word[here] >= 0) & (part.backoffs[context[here] - part.first] > 0)]
             found = part.find(context[asked] - part.first, word[asked])
             asked, found = asked[found >= 0], found[found >= 0]
             entry[asked], share[asked] = found + shared.before, restored(part.probabilities[found])
-        return entry, share, backoff
+        return entry[which], share[which], backoff[which]
+
+    def probabilities(self, p: np.ndarray, ids: np.ndarray, starts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of every token after those before it, and its longest context as an entry of the last level.
 
-    def probabilities(self, ids: np.ndarray, starts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """Probability of every token after those before it, and its longest context as an entry of the last level."""
-        p = (self.counts(0, ids) + 1) / (self.tokens + self.types + 1)
+        ``p`` has the probabilities of the tokens by themselves.
+        """
         context = np.concatenate(([end_id], ids[:-1]))
         context[starts] = end_id  # a text begins as if after the end of another
         for level in range(len(self.levels)):
@@ -213,7 +231,7 @@ def _count_sequences(model: Model, cuts: list[int]):
         for batch in stream:
             for _, group in _groups(batch, 8_000_000):
                 ids, starts = _numbered(model, group)
-                context = model.probabilities(ids, starts, end_id)[1]
+                context = model.probabilities(np.zeros(ids.size), ids, starts, end_id)[1]
                 yield _packed(*np.unique((context[context >= 0] << 32) | ids[context >= 0], return_counts=True), cuts, 32)
 
     return run
@@ -225,43 +243,59 @@ def _word_cuts(words: DataFrame, part_entries: int) -> list[int]:
     return words.agg(F.percentile_approx("key", [k / number for k in range(1, number)])).first()[0] if number > 1 else []
 
 
-def _context_cuts(model: Model, level: int, part_entries: int) -> list[int]:
-    """Last contexts of the parts of a level, none of which can get many more than ``part_entries`` sequences.
+def _added(keys: list[np.ndarray], n: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys, ascending, with their counts added up."""
+    keys, n = np.concatenate(keys), np.concatenate(n)
+    ascending = np.argsort(keys, kind="stable")
+    keys, n = keys[ascending], n[ascending]
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[first], np.add.reduceat(n, first)
 
-    A context is followed by no more different words than it has occurrences,
-    so the parts are known before any sequence is counted.
-    """
-    shared = model.levels[level - 1] if level else model.vocabulary
-    filled = np.cumsum(np.concatenate([part.value.counts if level else part.value[1] for part in shared]), dtype=np.int64)
-    limits = np.arange(part_entries, filled[-1], part_entries)
-    return np.unique(np.searchsorted(filled, limits)).tolist()
 
+def _summed(part: pa.Table, pending: int = 1_000_000) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all runs of a part with their counts, of which few more are held at a time than there are different keys."""
+    keys, n, held, different = [], [], 0, 0
+    for steps, counts in zip(part.column("steps"), part.column("counts")):
+        keys.append(np.cumsum(np.frombuffer(zstandard.decompress(steps.as_buffer()), np.int64)))
+        n.append(np.frombuffer(zstandard.decompress(counts.as_buffer()), np.int64))
+        held += keys[-1].size
+        if held > different + max(pending, different):
+            summed = _added(keys, n)
+            keys, n, held, different = [summed[0]], [summed[1]], summed[0].size, summed[0].size
+    return _added(keys, n)
 
-def _build(runs: DataFrame, min_count: int, build) -> list[Shared]:
-    """Add up the runs of each part, then build and store it in a task of its own."""
-    folder = f"{shared_root(runs.sparkSession)}/salesmart/language-model/{new_version()}"
 
-    def unpacked(column: pa.ChunkedArray) -> list[np.ndarray]:
-        return [np.frombuffer(zstandard.decompress(data), np.int64) for data in column.to_pylist()]
+def _build(runs: DataFrame, min_count: int, part_entries: int, build) -> tuple[list[Shared], list[int]]:
+    """Add up the runs of each part, then build and store it in a task of its own.
+
+    Also returns the contexts with which the parts of the next level end.  A
+    context is followed by no more different words than it has occurrences, so
+    none of those parts can get many more than ``part_entries`` sequences.
+    """
+    folder = f"{shared_root(runs.sparkSession)}/salesmart/language-model/{new_version()}"
 
     def run(part: pa.Table) -> pa.Table:
-        keys = np.concatenate([np.cumsum(steps) for steps in unpacked(part.column("steps"))])
-        ascending = np.argsort(keys, kind="stable")
-        keys, n = keys[ascending], np.concatenate(unpacked(part.column("counts")))[ascending]
-        first = np.flatnonzero(np.diff(keys, prepend=-1))
-        keys, n = keys[first], np.add.reduceat(n, first)
+        keys, n = _summed(part)
         keys, n = keys[n >= min_count], n[n >= min_count]
-        data = [pickle.dumps(mapped.store(build(keys, n), folder))] if keys.size else []
-        return pa.table({"first": keys[:1], "size": pa.array([keys.size] * len(data), pa.int64()), "data": pa.array(data, pa.binary())})
-
-    parts = stored(runs.groupBy("part").applyInArrow(run, "first long, size long, data binary")).collect()
-    shared, before = [], 0
+        data, ends = [], []
+        if keys.size:
+            filled = np.cumsum(n)
+            ends = [np.unique([*np.searchsorted(filled, np.arange(part_entries, filled[-1], part_entries)), keys.size - 1]).tolist()]
+            first, data = build(keys, n)
+            data = [pickle.dumps((first, mapped.store(data, folder)))]
+        columns = [keys[:1], pa.array([keys.size] * len(data), pa.int64()), pa.array(ends, pa.list_(pa.int64())), pa.array(data, pa.binary())]
+        return pa.table(columns, names=["first", "size", "ends", "data"])
+
+    parts = stored(runs.groupBy("part").applyInArrow(run, "first long, size long, ends array<long>, data binary")).collect()
+    shared, cuts, before = [], [], 0
     for row in sorted(parts, key=lambda r: r["first"]):
-        shared.append(Shared(before, pickle.loads(row["data"])))
+        first, data = pickle.loads(row["data"])
+        shared.append(Shared(first, before, data))
+        cuts += [before + end for end in row["ends"]]
         before += row["size"]
     if before >= 1 << 31:
         raise OverflowError("a level of the language model holds at most 2,147,483,647 sequences; raise min_count")
-    return shared
+    return shared, cuts
 
 
 def train(
@@ -270,7 +304,7 @@ def train(
     text_col: str = "text",
     order: int = 2,
     min_count: int = 2,
-    part_entries: int = 8_000_000,
+    part_entries: int = 2_000_000,
 ) -> Model:
     """Learn from all texts: every word, and the sequences of up to ``order`` words seen ``min_count`` times.
 
@@ -283,11 +317,12 @@ def train(
     words = stored(source.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     runs = words.mapInArrow(_pack_words(_word_cuts(words, part_entries)), RUNS)
-    model = Model(totals[0], totals[1], _build(runs, 1, lambda keys, n: (EliasFano.of(keys), narrow(n))), [])
+    vocabulary, cuts = _build(runs, 1, part_entries, lambda keys, n: (int(keys[0]), (EliasFano.of(keys), narrow(n))))
+    model = Model(totals[0], totals[1], vocabulary, [])
     for level in range(order - 1 if totals[0] else 0):
-        runs = source.mapInArrow(_count_sequences(model, _context_cuts(model, level, part_entries)), RUNS)
+        runs = source.mapInArrow(_count_sequences(model, cuts), RUNS)
 
-        def build(keys: np.ndarray, n: np.ndarray, level: int = level, model: Model = model) -> Part:
+        def build(keys: np.ndarray, n: np.ndarray, level: int = level, model: Model = model) -> tuple[int, Part]:
             context, word = keys >> 32, keys & 0xFFFFFFFF
             first, size = int(context[0]), int(context[-1] - context[0]) + 1
             pointers = np.searchsorted(context, np.arange(first, first + size + 1))
@@ -297,9 +332,10 @@ def train(
             share = quantised((n - DISCOUNT) / model.counts(level, context))
             left = 1 - np.bincount(context - first, restored(share), size)
             backoffs = np.where(np.diff(pointers) > 0, np.maximum(quantised(left), 1), 0).astype(np.uint16)
-            return Part(first, EliasFano.of(pointers), EliasFano.of(base[context - first] + word), share, backoffs, narrow(n if level < order - 2 else n[:0]))
+            return first, Part(first, EliasFano.of(pointers), EliasFano.of(base[context - first] + word), share, backoffs, narrow(n if level < order - 2 else n[:0]))
 
-        model.levels.append(_build(runs, min_count, build))
+        entries, cuts = _build(runs, min_count, part_entries, build)
+        model.levels.append(entries)
     return model
 
 
@@ -317,8 +353,8 @@ def score(docs: DataFrame, model: Model, *, id_col: str = "doc_id", text_col: st
             for first, group in _groups(batch):
                 ids, starts = _numbered(model, group)
                 counts = model.counts(0, ids)
-                base = np.log10((counts + 1) / (model.tokens + model.types + 1))
-                full = np.log10(model.probabilities(ids, starts, end_id)[0])
+                single = (counts + 1) / (model.tokens + model.types + 1)
+                base, full = np.log10(single), np.log10(model.probabilities(single, ids, starts, end_id)[0])
                 sums = [np.add.reduceat(values, starts) for values in (np.ones(ids.size, np.int64), (counts > 0).astype(np.int64), base, full)]
                 yield pa.record_batch([batch.column("id").slice(first, len(group)), *map(pa.array, sums)], names=["id", *names])
 

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 from html.parser import HTMLParser
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -392,3 +393,28 @@ def test_texts_of_another_language_and_word_salad_are_rejected(spark):
     # In a corpus with eight documents of each language instead of forty, the remaining ones are judged the same.
     fewer = docs.where("not own or doc_id % 5 = 0")
     assert {r.doc_id for r in quality_rules.keep_good(fewer).collect()} == {k for k in kept if k % 5 == 0}
+
+
+def test_no_part_of_the_language_model_holds_many_more_sequences_than_asked(spark, docs):
+    model = ngram_lm.train(docs, order=3, min_count=1, part_entries=500)
+    for level in model.levels:
+        sizes = [part.value.words.size for part in level]
+        # A part ends with a whole context, so it can hold somewhat more.
+        assert len(sizes) > 5 and max(sizes) < 1200
+        assert [part.before for part in level] == [sum(sizes[:k]) for k in range(len(sizes))]
+
+
+def test_runs_of_a_part_are_added_up_before_all_are_held():
+    rng = np.random.default_rng(5)
+    runs = [np.unique(rng.integers(0, 300, 200), return_counts=True) for _ in range(40)]
+    packed = [ngram_lm._packed(keys, n, [], 0).to_pylist()[0] for keys, n in runs]
+    added = ngram_lm._added
+    held = []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ngram_lm, "_added", lambda keys, n: held.append(sum(map(len, keys))) or added(keys, n))
+        keys, n = ngram_lm._summed(pa.Table.from_pylist(packed), pending=500)
+    expected = Counter()
+    for run in runs:
+        expected.update(dict(zip(*(column.tolist() for column in run))))
+    assert dict(zip(keys.tolist(), n.tolist())) == expected
+    assert max(held) < 1000 < sum(keys.size for keys, _ in runs)
