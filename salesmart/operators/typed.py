@@ -5,8 +5,8 @@
   collapse repeated rows, keeping conflicting versions side by side.
 * :func:`latest_versions` keeps, per order line, the latest exported version.
 
-Exact repeats are collapsed with a partial (map-side) aggregation before any
-per-line work, so a row exported millions of times never lands in one task.
+Rows are moved once, by their line; exact repeats collapse as they are read
+there, so a row exported millions of times takes the memory of one.
 """
 
 from __future__ import annotations
@@ -75,14 +75,14 @@ def clean_materials(materials: DataFrame) -> DataFrame:
 def latest_versions(rows: DataFrame, key: list[str], output: list[str]) -> DataFrame:
     """Keep, per key, the distinct rows carrying the greatest ``extracted_at``.
 
-    Rows are first made distinct (a partial aggregation that collapses copies
-    before the shuffle), then ranked per key; ties at the latest time all stay.
+    Rows are brought together by key, made distinct and ranked there, all with
+    one shuffle; ties at the latest time all stay.
     The result depends neither on row order nor on partitioning, and applying
     it to its own output changes nothing.
     """
     # Rows at one key and one (latest) time that are distinct including the
     # time are also distinct without it, so no second de-duplication is needed.
-    distinct = rows.select(*dict.fromkeys([*output, "extracted_at"])).distinct()
+    distinct = rows.select(*dict.fromkeys([*output, "extracted_at"])).repartition(*key).distinct()
     by_key = Window.partitionBy(*key)
     latest = distinct.withColumn("_latest", F.max("extracted_at").over(by_key))
     return latest.where(F.col("extracted_at") == F.col("_latest")).select(*output)
@@ -101,6 +101,8 @@ def type_fulfillment(fulfillment: DataFrame) -> DataFrame:
     return normalised.withColumn("requested_delivery_date", date_from_text(F.col("requested_delivery_date")))
 
 
+# The deliveries of a stored order line, one value for each distinct delivery row.
+DELIVERIES = "deliveries"
 FULFILLMENT_OUTPUT = [c for c in FULFILLMENT.fieldNames() if c != "extracted_at"]
 
 
@@ -108,3 +110,15 @@ def latest_fulfillment(fulfillment: DataFrame) -> DataFrame:
     """Per order line, the distinct delivery rows of its latest export."""
     typed = type_fulfillment(fulfillment)
     return latest_versions(typed, LINE_KEY, FULFILLMENT_OUTPUT)
+
+
+def with_deliveries(lines: DataFrame, fulfillment: DataFrame) -> DataFrame:
+    """Order lines with their delivery rows as an array, NULL where there are none."""
+    columns = [c for c in FULFILLMENT_OUTPUT if c not in LINE_KEY]
+    delivered = fulfillment.groupBy(*LINE_KEY).agg(F.collect_list(F.struct(*columns)).alias(DELIVERIES))
+    return lines.join(delivered, LINE_KEY, "left")
+
+
+def each_delivery(lines: DataFrame) -> DataFrame:
+    """One row for each delivery row of a line, and one with NULLs for a line without any."""
+    return lines.withColumn(DELIVERIES, F.explode_outer(DELIVERIES)).select("*", f"{DELIVERIES}.*").drop(DELIVERIES)

@@ -17,24 +17,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
-from salesmart.operators.cleaning import clean_order_lines, rejected_lines
+from salesmart.operators.cleaning import passes_rules, rejected_lines, with_measures
 from salesmart.operators.dimensions import (
     build_dim_customer,
     build_dim_date,
     build_dim_product,
     build_fact_sales,
+    fact_projection,
+    sold_customers,
+    sold_products,
+)
+from salesmart.operators.joins import DEFAULT_POLICY, JoinPolicy, estimated_bytes, sized_join
+from salesmart.schemas import EXTRACT_SCHEMAS, FACT_COLUMNS, FACT_PARTITION, LINE_KEY, STAGED_LINE_COLUMNS, STAR_SCHEMAS
+from salesmart.operators.typed import (
+    DELIVERIES,
+    clean_customers,
+    clean_materials,
+    each_delivery,
+    latest_fulfillment,
+    latest_order_lines,
+    type_orders,
+    with_deliveries,
 )
-from salesmart.operators.joins import DEFAULT_POLICY, JoinPolicy, estimated_bytes
-from salesmart.schemas import EXTRACT_SCHEMAS, FACT_COLUMNS, FACT_PARTITION, STAR_SCHEMAS
-from salesmart.operators.typed import latest_order_lines, type_orders
 from salesmart.sources.extracts import Extracts, extract_path, read_extracts
 from salesmart.sources.storage import TableStore, new_version
 
+# Stored with the clean lines, from which the fact is taken.
+KEYS = ["customer_key", "product_key"]
 STAR_TABLES = ["dim_customer", "dim_product", "dim_date", "fact_sales"]
 
 # Part of every snapshot fingerprint: raise it whenever the build logic
 # changes, so stars built by an earlier release are not reused.
-BUILD_REVISION = "5"
+BUILD_REVISION = "6"
 
 
 @dataclass(frozen=True)
@@ -102,29 +116,48 @@ def write_star_tables(
 
     Returns the names of the tables and what the manifest is to say about them.
 
-    The current order lines are stored first and feed both the clean lines
-    and the quarantine; the clean lines are stored next and feed the three
-    dimensions and the fact.  Each stored table cuts the lineage, so a lost
-    executor only recomputes work since the last table.
+    The current order lines are stored first, with their deliveries.  The
+    customers and materials on valid lines give the dimensions, and one join
+    with each dimension gives the lines both its attributes and its key, so
+    the fact is a selection of the stored clean lines.  Each stored table cuts
+    the lineage, so a lost executor only recomputes work since the last table.
     """
-    store.write("order_lines_latest", latest_order_lines(type_orders(extracts.orders)), version)
+    lines = latest_order_lines(type_orders(extracts.orders))
+    store.write("order_lines_latest", with_deliveries(lines, latest_fulfillment(extracts.fulfillment)), version)
     lines = store.read("order_lines_latest", version)
-    store.write("clean_order_lines", clean_order_lines(extracts, policy=policy, lines=lines), version)
-    clean = store.read("clean_order_lines", version)
-    store.write("rejected_order_lines", rejected_lines(extracts, lines=lines), version)
-    tables = ["order_lines_latest", "clean_order_lines", "rejected_order_lines"]
-    store.write("dim_customer", build_dim_customer(clean), version)
-    store.write("dim_product", build_dim_product(clean), version)
-    store.write("dim_date", build_dim_date(clean), version)
+    store.write("rejected_order_lines", rejected_lines(extracts, lines=lines.drop(DELIVERIES)), version)
+    valid = lines.where(passes_rules())
+    store.write("dim_customer", build_dim_customer(sold_customers(valid, clean_customers(extracts.customers))), version)
+    store.write("dim_product", build_dim_product(sold_products(valid, clean_materials(extracts.materials))), version)
+    store.write("dim_date", build_dim_date(valid), version)
     dim_customer = store.read("dim_customer", version, STAR_SCHEMAS["dim_customer"])
     dim_product = store.read("dim_product", version, STAR_SCHEMAS["dim_product"])
-    sizes = {
-        "bytes_dim_customer": str(estimated_bytes(dim_customer)),
-        "bytes_dim_product": str(estimated_bytes(dim_product)),
-    }
-    fact = build_fact_sales(clean, dim_customer, dim_product, customer_join, policy)
+    sizes = {"dim_customer": estimated_bytes(dim_customer), "dim_product": estimated_bytes(dim_product)}
+    keyed = each_delivery(valid)
+    for name, dimension, on in [
+        ("dim_customer", dim_customer, ["sold_to_customer", "sales_organization", "distribution_channel"]),
+        ("dim_product", dim_product, ["material_id"]),
+    ]:
+        keyed = sized_join(
+            keyed,
+            dimension,
+            on,
+            null_safe=True,
+            skew_column=on[0],
+            skew_probe=valid,
+            spread_by=LINE_KEY,
+            small_bytes=sizes[name],
+            policy=policy,
+        )
+    store.write("clean_order_lines", with_measures(keyed.select(*STAGED_LINE_COLUMNS, *KEYS)), version)
+    clean = store.read("clean_order_lines", version)
+    if customer_join == "sales_area":
+        fact = fact_projection(clean)
+    else:
+        fact = build_fact_sales(clean.drop(*KEYS), dim_customer, dim_product, customer_join, policy)
     store.write("fact_sales", with_order_year(fact), version, partition_by=[FACT_PARTITION])
-    return tables + STAR_TABLES, {"customer_join": customer_join, **sizes}
+    tables = ["order_lines_latest", "clean_order_lines", "rejected_order_lines"]
+    return tables + STAR_TABLES, {"customer_join": customer_join} | {f"bytes_{name}": str(size) for name, size in sizes.items()}
 
 
 def write_star(
@@ -222,7 +255,7 @@ def published_table(spark: SparkSession, source_dir: str, name: str) -> DataFram
     version = _PUBLISHED[known].version if known in _PUBLISHED else store.latest(fingerprint=fingerprint)
     if version is None:
         return None
-    return store.read(name, version)
+    return store.read(name, version).drop(DELIVERIES, *KEYS)
 
 
 # Stars already looked up in this process, by session, store, snapshot and mode.

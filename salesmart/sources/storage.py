@@ -84,7 +84,7 @@ class TableStore:
         writer = df.write.mode("errorifexists").format(fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        for key, value in (options or {}).items():
+        for key, value in (({"compression": "zstd"} if fmt == "parquet" else {}) | (options or {})).items():
             writer = writer.option(key, value)
         writer.save(path)
         return path
