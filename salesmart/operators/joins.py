@@ -24,12 +24,13 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 class JoinPolicy:
     """Limits used to choose a join strategy.
 
-    ``broadcast_max_bytes`` bounds the estimated payload of a broadcast side;
+    ``broadcast_max_bytes`` bounds the estimated payload of a broadcast side,
+    of which the driver holds several times as much while it builds the table;
     ``hot_share`` is the share of large-side rows from which a value is salted;
     ``salt_buckets`` is the number of tasks a hot value is spread over.
     """
 
-    broadcast_max_bytes: int = 64 * 1024 * 1024
+    broadcast_max_bytes: int = 32 * 1024 * 1024
     hot_share: float = 0.01
     salt_buckets: int = 32
 

@@ -58,3 +58,14 @@ def test_rows_with_a_hot_null_key_are_spread_and_kept(spark):
         joined = sized_join(large, small, ["k"], skew_column="k", spread_by=["i"], null_safe=null_safe, policy=SHUFFLED)
         assert sorted(rows(joined), key=str) == sorted([(None, i, value) for i in range(60)] + [("x", 1, "X")], key=str)
         assert "_salt" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_side_that_would_crowd_the_driver_is_not_broadcast(spark):
+    large, small = spark.range(10).withColumnRenamed("id", "k"), spark.range(5).selectExpr("id AS k", "id AS v")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = [sized_join(large, small, ["k"], small_bytes=mb << 20)._jdf.queryExecution().executedPlan().toString() for mb in (30, 50)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert ["BroadcastHashJoin" in plan for plan in plans] == [True, False]
