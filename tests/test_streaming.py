@@ -16,7 +16,7 @@ def split_source(spark, sf_small):
     import tempfile
 
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    for name in ("erp_customers", "erp_materials"):
+    for name in ("erp_customers", "erp_materials", "erp_customer_exports", "erp_material_exports"):
         spark.read.parquet(f"{sf_small}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
     for name in ("erp_orders", "erp_fulfillment"):
         df = spark.read.parquet(f"{sf_small}/{name}.parquet")
