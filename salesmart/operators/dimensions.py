@@ -59,12 +59,12 @@ def merge_dim_product(existing: DataFrame, clean: DataFrame) -> DataFrame:
 def sold_customers(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Every version of the customers of order lines, for each sales area they bought in."""
     areas = lines.select("sold_to_customer", "sales_organization", "distribution_channel").distinct()
-    return areas.join(customers, "sold_to_customer", "left").select(*CUSTOMER_MEMBER)
+    return sized_join(areas, customers, ["sold_to_customer"]).select(*CUSTOMER_MEMBER)
 
 
 def sold_products(lines: DataFrame, materials: DataFrame) -> DataFrame:
     """Every version of the materials of order lines."""
-    return lines.select("material_id").distinct().join(materials, "material_id", "left").select(*PRODUCT_MEMBER)
+    return sized_join(lines.select("material_id").distinct(), materials, ["material_id"]).select(*PRODUCT_MEMBER)
 
 
 FACT_RENAMES = {

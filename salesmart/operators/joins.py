@@ -1,13 +1,14 @@
 """Size-checked and skew-aware equi-joins.
 
 A side is broadcast only after an aggregate over it has proven its size to
-be under a limit.  Otherwise both sides are shuffled, and values of the skew
-column that are frequent on the large side (found in one pass with
-``DataFrame.stat.freqItems``) are salted: their large-side rows are spread
-over ``salt_buckets`` tasks and the matching small-side rows are copied to
-each bucket.  Rows without a value are spread likewise.  Other values keep a
-single bucket, so the small side only grows by the copies of a bounded number
-of hot values.
+be under a limit.  Otherwise both sides are shuffled, by a join hint: Spark
+would judge by the files, and a sorted dimension takes far less space there
+than in memory.  Values of the skew column that are frequent on the large side
+(found in one pass with ``DataFrame.stat.freqItems``) are salted: their
+large-side rows are spread over ``salt_buckets`` tasks and the matching
+small-side rows are copied to each bucket.  Rows without a value are spread
+likewise.  Other values keep a single bucket, so the small side only grows by
+the copies of a bounded number of hot values.
 """
 
 from __future__ import annotations
@@ -37,6 +38,9 @@ class JoinPolicy:
 
 DEFAULT_POLICY = JoinPolicy()
 
+# Join hint for a side that may be too large to broadcast, however small its files are.
+MOVED = "merge"
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """Estimated in-memory payload of a DataFrame: text and nested values by their length, 8 bytes per other value."""
@@ -108,7 +112,7 @@ def sized_join(
         probe = skew_probe if skew_probe is not None else large
         hot = frequent_values(probe, skew_column, policy.hot_share)
     if skew_column is None:
-        joined = large.join(renamed, _condition(large, renamed, keys, null_safe, prefix), how)
+        joined = large.join(renamed.hint(MOVED), _condition(large, renamed, keys, null_safe, prefix), how)
         return joined.drop(*[f"{prefix}{k}" for k in keys])
 
     buckets = policy.salt_buckets
@@ -124,5 +128,5 @@ def sized_join(
         F.explode(F.when(is_hot_small, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),
     )
     cond = _condition(salted_large, salted_small, keys, null_safe, prefix) & (salted_large["_salt"] == salted_small["_r__salt"])
-    joined = salted_large.join(salted_small, cond, how)
+    joined = salted_large.join(salted_small.hint(MOVED), cond, how)
     return joined.drop("_salt", "_r__salt", *[f"{prefix}{k}" for k in keys])

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.operators.joins import MOVED
 from salesmart.sources.storage import ensure_checkpoint_dir
 
 
@@ -71,7 +72,7 @@ def append_keys(
     for c in order:
         part = F.col(f"fresh.{c}").eqNullSafe(F.col(f"known.{c}"))
         cond = part if cond is None else cond & part
-    new_members = fresh.join(known, cond, "left_anti").select(*order)
+    new_members = fresh.join(known.hint(MOVED), cond, "left_anti").select(*order)
     top = existing.agg(F.coalesce(F.max(key), F.lit(0)).alias("m")).first()["m"]
     appended = dense_keys(new_members, order, key, start=int(top) + 1)
     return existing.select(key, *order).unionByName(appended.select(key, *order))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from compare import same_rows
 from salesmart.operators.cleaning import clean_order_lines
 from salesmart.operators.dimensions import build_dim_customer, build_dim_product, build_fact_sales
-from salesmart.operators.joins import JoinPolicy, frequent_values, sized_join
+from salesmart.operators.joins import DEFAULT_POLICY, JoinPolicy, frequent_values, sized_join
 from salesmart.sources.extracts import read_extracts
 
 # Never broadcast; salt every value on at least 2 % of the rows over 4 buckets.
@@ -69,3 +69,12 @@ def test_a_side_that_would_crowd_the_driver_is_not_broadcast(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert ["BroadcastHashJoin" in plan for plan in plans] == [True, False]
+
+
+def test_a_side_over_the_limit_is_not_broadcast_for_its_small_files(spark):
+    lines = spark.range(50).withColumnRenamed("id", "k")
+    members = spark.range(20).select(F.col("id").alias("k"), (F.col("id") * 2).alias("twice"))
+    for skew_column in (None, "k"):
+        joined = sized_join(lines, members, ["k"], skew_column=skew_column, small_bytes=DEFAULT_POLICY.broadcast_max_bytes + 1)
+        assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
+        assert {(r.k, r.twice) for r in joined.collect()} == {(k, 2 * k if k < 20 else None) for k in range(50)}
