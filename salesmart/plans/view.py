@@ -12,6 +12,8 @@ lines is thus reduced before any shuffle and never skews a join.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -162,9 +164,18 @@ def rollup(
         needed.add("date")
     fact_keys = [c for c in by if sources[c] == "fact"]
     fact_keys += [k for s, k in (("customer", "customer_key"), ("product", "product_key"), ("date", "date_key")) if s in needed]
-    if documents:
-        fact_keys.append("sales_id")
-    fact_keys = list(dict.fromkeys(fact_keys))
+
+    def widened(pre: DataFrame) -> DataFrame:
+        if "customer" in needed:
+            pre = sized_join(pre, customer_dimension(star), ["customer_key"], "left", small_bytes=star.size_of("dim_customer"), policy=policy)
+        if "product" in needed:
+            pre = sized_join(pre, star.dim_product, ["product_key"], "left", small_bytes=star.size_of("dim_product"), policy=policy)
+        if "date" in needed:
+            pre = pre.join(F.broadcast(star.dim_date), "date_key", "left")
+        if drop_null_keys:
+            for c in by:
+                pre = pre.where(F.col(c).isNotNull())
+        return pre
 
     aggs = [F.count(F.lit(1)).alias("_lines")]
     for s in sums:
@@ -172,27 +183,20 @@ def rollup(
     if shipping:
         aggs += [F.sum("shipping_days").cast("long").alias("_sd_sum"), F.count("shipping_days").alias("_sd_n")]
     fact = sliced_fact(star, slicers, policy)
-    pre = fact.groupBy(*fact_keys).agg(*aggs)
-
-    if "customer" in needed:
-        pre = sized_join(pre, customer_dimension(star), ["customer_key"], "left", small_bytes=star.size_of("dim_customer"), policy=policy)
-    if "product" in needed:
-        pre = sized_join(pre, star.dim_product, ["product_key"], "left", small_bytes=star.size_of("dim_product"), policy=policy)
-    if "date" in needed:
-        pre = pre.join(F.broadcast(star.dim_date), "date_key", "left")
-    if drop_null_keys:
-        for c in by:
-            pre = pre.where(F.col(c).isNotNull())
+    pre = widened(fact.groupBy(*fact_keys).agg(*aggs))
 
     final = [F.sum("_lines").alias("lines")]
     for s in sums:
         final.append(finish_exact(f"_p_{s}", f"_f_{s}").alias(s))
-    if documents:
-        final.append(F.count_distinct("sales_id").alias("sales_documents"))
     if shipping:
         final.append(F.try_divide(F.sum("_sd_sum").cast("double"), F.sum("_sd_n")).alias("avg_shipping_days"))
     if date_range:
         final += [F.min("full_date").alias("first_order_date"), F.max("full_date").alias("last_order_date")]
-    if by:
-        return pre.groupBy(*by).agg(*final)
-    return pre.agg(*final)
+    totals = pre.groupBy(*by).agg(*final)
+    if not documents:
+        return totals
+    # Documents are counted apart, so that no totals move with each of them.
+    sold = widened(fact.select(*fact_keys, "sales_id").distinct())
+    counted = sold.groupBy(*[F.col(c).alias(f"_d_{c}") for c in by]).agg(F.count_distinct("sales_id").alias("sales_documents"))
+    same_group = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_d_{c}")) if not drop_null_keys else F.col(c) == F.col(f"_d_{c}") for c in by], F.lit(True))
+    return totals.join(counted, same_group).drop(*[f"_d_{c}" for c in by])

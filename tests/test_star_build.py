@@ -10,7 +10,8 @@ from salesmart.operators.cleaning import clean_order_lines
 from salesmart.operators.dimensions import build_dim_customer, build_dim_product, build_fact_sales
 from salesmart.operators.joins import DEFAULT_POLICY, JoinPolicy
 from salesmart.operators.typed import latest_order_lines, type_orders
-from salesmart.plans.star import fact_columns, write_star
+from salesmart.plans.reports import kpis, top_customers
+from salesmart.plans.star import fact_columns, star_for_source, write_star
 from salesmart.sources.extracts import read_extracts
 from salesmart.sources.storage import TableStore, new_version
 
@@ -41,3 +42,10 @@ def test_star_equals_its_steps(spark, sf_small, scratch, policy):
     assert same_rows(rows(fact_columns(star.fact_sales)), rows(build_fact_sales(clean, dim_customer, dim_product)))
     stored = TableStore(spark, scratch).read("clean_order_lines", star.version).select(*clean.columns)
     assert same_rows(rows(stored), rows(clean))
+
+
+@pytest.mark.parametrize("report", [kpis, top_customers])
+def test_no_totals_move_with_each_document(spark, sf_small, report):
+    plan = report(star_for_source(spark, sf_small))._jdf.queryExecution().executedPlan().toString()
+    by_document = [line for line in plan.splitlines() if "Aggregate(keys=" in line and "sales_id#" in line.split("functions=")[0]]
+    assert by_document and not any("sum(" in line for line in by_document)
