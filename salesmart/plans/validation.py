@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import exact_sum
-from salesmart.operators.typed import clean_customers, clean_materials
+from salesmart.operators.cleaning import clean_order_lines
+from salesmart.operators.typed import DELIVERIES, clean_customers, clean_materials
 from salesmart.plans.star import Star
 from salesmart.schemas import CUSTOMER_MEMBER, PRODUCT_MEMBER
 from salesmart.sources.extracts import Extracts
@@ -86,7 +87,9 @@ def star_checks(star: Star, clean: DataFrame, extracts: Extracts) -> DataFrame:
 
 def validate_star(spark: SparkSession, store: TableStore, star: Star, extracts: Extracts) -> DataFrame:
     """Run the checks on a published star and save the results beside it."""
-    clean = store.read("clean_order_lines", star.version)
+    # Staged anew from the current lines, so that the fact isn't compared with itself.
+    lines = store.read("order_lines_latest", star.version).drop(DELIVERIES)
+    clean = clean_order_lines(extracts, lines=lines)
     checks = star_checks(star, clean, extracts)
     version = new_version()
     name = f"star_validation/{star.version}"

@@ -44,6 +44,15 @@ def test_star_equals_its_steps(spark, sf_small, scratch, policy):
     assert same_rows(rows(stored), rows(clean))
 
 
+def test_master_attributes_are_stored_in_the_dimensions_alone(spark, sf_small, scratch):
+    store = TableStore(spark, scratch)
+    star = write_star(store, read_extracts(spark, sf_small), new_version())
+    stored = [spark.read.parquet(store.table_path(name, star.version)) for name in ("clean_order_lines", "fact_sales")]
+    assert stored[0].count() == 1
+    assert not {"customer_name", "material_description"} & {c for df in stored for c in df.columns}
+    assert store.read("clean_order_lines", star.version).where("customer_name IS NOT NULL").count() > 1
+
+
 @pytest.mark.parametrize("report", [kpis, top_customers])
 def test_no_totals_move_with_each_document(spark, sf_small, report):
     plan = report(star_for_source(spark, sf_small))._jdf.queryExecution().executedPlan().toString()
