@@ -12,19 +12,19 @@ the levels from the shared folder.
 from __future__ import annotations
 
 import pickle
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from salesmart.llm import mapped
-from salesmart.llm.common import LOWER, stored
+from salesmart.llm.common import stored
 from salesmart.llm.elias_fano import EliasFano
 from salesmart.sources.storage import new_version, shared_root
 
@@ -64,7 +64,7 @@ class Part:
 
     def find(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
         contexts, which = np.unique(context, return_inverse=True)
-        start, end = (self.pointers[contexts + k].astype(np.int64) for k in (0, 1))
+        start, end = (pointer.astype(np.int64) for pointer in self.pointers.following(contexts))
         base = np.where(start > 0, self.words[np.maximum(start - 1, 0)], np.uint64(0))
         return self.words.find(base[which] + word.astype(np.uint64), start[which], end[which])
 
@@ -108,11 +108,11 @@ class Model:
         return self.__dict__ | {"known": {}}
 
     def word_ids(self, words: list[bytes]) -> np.ndarray:
-        """Numbers of words in the vocabulary, -1 for unknown ones."""
+        """Numbers of different words in the vocabulary, -1 for unknown ones."""
         if len(self.known) > 500_000:
             self.known = {}
         known = self.known
-        if new := [w for w in set(words) if w not in known]:
+        if new := [w for w in words if w not in known]:
             hashes, ids = hashes_of(new), np.full(len(new), -1, np.int64)
             order = np.argsort(hashes)
             for shared, run in runs_of(self.vocabulary, "first", hashes[order].astype(np.int64)):
@@ -165,24 +165,40 @@ class Model:
         return p, context
 
 
-def _groups(batch: pa.RecordBatch, chars: int = 4_000_000) -> Iterator[tuple[int, list[list[bytes]]]]:
+@dataclass(frozen=True)
+class Tokens:
+    """The tokens of some texts, as numbers of their different words."""
+
+    words: list[bytes]
+    which: np.ndarray
+    starts: np.ndarray  # where each text starts
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Tokens:
+        # Only ASCII letters and white space matter, so the bytes need not be valid text.
+        texts = pc.fill_null(texts, b"").cast(pa.string(), safe=False)
+        split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+        found = split.flatten().dictionary_encode()
+        words = found.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+        which, text = found.indices.to_numpy(), np.repeat(np.arange(len(texts)), split.value_lengths().to_numpy())
+        if b"" in words:  # before or after white space at the edge of a text
+            filled = which != words.index(b"")
+            which, text = which[filled], text[filled]
+        ends = np.cumsum(np.bincount(text, minlength=len(texts)) + 1)
+        tokens = np.full(which.size + len(texts), len(words))
+        tokens[np.arange(which.size) + text] = which
+        return cls([*words, END], tokens, np.concatenate(([0], ends[:-1])))
+
+
+def _groups(batch: pa.RecordBatch, max_bytes: int = 4_000_000) -> Iterator[tuple[int, Tokens]]:
     """Tokens of the texts of a batch, a few megabytes at a time, with the number of the first text."""
-    group, held, first = [], 0, 0
-    for row, text in enumerate(batch.column("text")):
-        text = text.as_py() or b""
-        group.append([*text.translate(LOWER).split(), END])
-        held += len(text)
-        if held > chars:
-            yield first, group
-            group, held, first = [], 0, row + 1
-    if group:
-        yield first, group
-
-
-def _numbered(model: Model, group: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """Word numbers of a group's tokens and where each text starts."""
-    ids = model.word_ids([word for words in group for word in words])
-    return ids, np.concatenate(([0], np.cumsum([len(words) for words in group])[:-1])).astype(np.int64)
+    texts, start = batch.column("text"), 0
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        stop = min(int(np.searchsorted(ends, before + max_bytes, "right")) + 1, len(texts))
+        yield start, Tokens.of(texts.slice(start, stop - start))
+        start = stop
 
 
 def _counted(keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
@@ -190,15 +206,18 @@ def _counted(keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
 
 
 def _count_words(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter[bytes] = Counter()
+    keys, n = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for batch in stream:
-        for _, group in _groups(batch):
-            for words in group:
-                counts.update(words)
-            if len(counts) > 500_000:
-                yield _counted(hashes_of(counts), np.array(list(counts.values())))
-                counts.clear()
-    yield _counted(hashes_of(counts), np.array(list(counts.values()), np.int64))
+        for _, tokens in _groups(batch):
+            counts = np.bincount(tokens.which, minlength=len(tokens.words))
+            used = np.flatnonzero(counts)
+            keys.append(hashes_of(tokens.words)[used].astype(np.int64))
+            n.append(counts[used])
+            if sum(map(len, keys)) > 1_000_000:
+                yield _counted(*_added(keys, n))
+                keys, n = keys[:1], n[:1]
+    if len(keys) > 1:
+        yield _counted(*_added(keys, n))
 
 
 def _packed(keys: np.ndarray, n: np.ndarray, cuts: list[int], group_bits: int) -> pa.RecordBatch:
@@ -229,9 +248,9 @@ def _count_sequences(model: Model, cuts: list[int]):
     def run(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end_id = int(model.word_ids([END])[0])
         for batch in stream:
-            for _, group in _groups(batch, 8_000_000):
-                ids, starts = _numbered(model, group)
-                context = model.probabilities(np.zeros(ids.size), ids, starts, end_id)[1]
+            for _, tokens in _groups(batch, 8_000_000):
+                ids = model.word_ids(tokens.words)[tokens.which]
+                context = model.probabilities(np.zeros(ids.size), ids, tokens.starts, end_id)[1]
                 yield _packed(*np.unique((context[context >= 0] << 32) | ids[context >= 0], return_counts=True), cuts, 32)
 
     return run
@@ -350,13 +369,14 @@ def score(docs: DataFrame, model: Model, *, id_col: str = "doc_id", text_col: st
     def run(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end_id = int(model.word_ids([END])[0])
         for batch in stream:
-            for first, group in _groups(batch):
-                ids, starts = _numbered(model, group)
+            for first, tokens in _groups(batch):
+                ids, which, starts = model.word_ids(tokens.words), tokens.which, tokens.starts
                 counts = model.counts(0, ids)
                 single = (counts + 1) / (model.tokens + model.types + 1)
-                base, full = np.log10(single), np.log10(model.probabilities(single, ids, starts, end_id)[0])
-                sums = [np.add.reduceat(values, starts) for values in (np.ones(ids.size, np.int64), (counts > 0).astype(np.int64), base, full)]
-                yield pa.record_batch([batch.column("id").slice(first, len(group)), *map(pa.array, sums)], names=["id", *names])
+                full = np.log10(model.probabilities(single[which], ids[which], starts, end_id)[0])
+                each = (np.ones(which.size, np.int64), (counts > 0).astype(np.int64)[which], np.log10(single)[which], full)
+                sums = [np.add.reduceat(values, starts) for values in each]
+                yield pa.record_batch([batch.column("id").slice(first, starts.size), *map(pa.array, sums)], names=["id", *names])
 
     names = ["n_tokens", "n_known", "base_score", "score"]
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))

@@ -296,6 +296,23 @@ def test_elias_fano_returns_and_finds_all_values():
         assert ((found >= 0) == np.isin(asked, values)).all() and (values[found[found >= 0]] == asked[found >= 0]).all()
 
 
+def test_elias_fano_reads_neighbours_together():
+    rng = np.random.default_rng(3)
+    for size, top in ((2, 3), (500, 2**62), (2000, 2000), (300, 10**6)):
+        values = np.sort(rng.integers(0, top, size)).astype(np.uint64)
+        first, second = EliasFano.of(values).following(np.arange(size - 1))
+        assert (first == values[:-1]).all() and (second == values[1:]).all()
+
+
+def test_language_model_numbers_each_different_word_once():
+    # Made up for this test: odd white space, bytes that are no valid text, and characters that only Unicode calls space.
+    texts = [None, b"", b" ", b"  A\x0bb\x0ca\tB\r\n ", b"\xff\xfeA \xc3\x84B \x1c x\x85\xc2\xa0y\x00z", b"a a"]
+    tokens = ngram_lm.Tokens.of(pa.array(texts, pa.binary()))
+    expected = [[re.sub("[A-Z]", lambda m: m[0].lower(), w).encode("latin-1") for w in re.split("[ \t-\r]+", (t or b"").decode("latin-1")) if w] for t in texts]
+    assert len(set(tokens.words)) == len(tokens.words)
+    assert [[tokens.words[k] for k in text] for text in np.split(tokens.which, tokens.starts[1:])] == [[*words, ngram_lm.END] for words in expected]
+
+
 def test_language_model_equals_the_formula_and_sums_to_one(spark, docs, nothing):
     text = "a b a b a c"
     model = ngram_lm.train(spark.createDataFrame([(text,), (text,), (None,)], "text string"), part_entries=2)
